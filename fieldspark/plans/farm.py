@@ -61,8 +61,14 @@ def stg_sensor(raw: DataFrame) -> DataFrame:
     then averaged exactly and rounded half away from zero to six places.
     A NULL time forms its own group.
     """
+    return sensor_minute_means(clean_sensor_readings(raw))
+
+
+def clean_sensor_readings(raw: DataFrame) -> DataFrame:
+    """Typed sensor readings: required measures present, quotes removed,
+    time cut to the minute, measures cast to their declared scale."""
     measures = ["temperature", "humidity", "soil_moisture", "light_intensity", "battery_level"]
-    clean = _required(raw, measures).select(
+    return _required(raw, measures).select(
         strip_quotes(F.col("sensor_id")).alias("sensor_id"),
         truncate_to_minute(parse_timestamp(strip_quotes(F.col("ts")), ISO_SECONDS_FORMAT)).alias("ts"),
         _measure("temperature", "decimal(5,1)").alias("temperature"),
@@ -71,7 +77,6 @@ def stg_sensor(raw: DataFrame) -> DataFrame:
         _measure("light_intensity", "decimal(5,0)").alias("light_intensity"),
         _measure("battery_level", "decimal(5,1)").alias("battery_level"),
     )
-    return sensor_minute_means(clean)
 
 
 SENSOR_SCALES = {"temperature": 1, "humidity": 1, "soil_moisture": 8,
