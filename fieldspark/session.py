@@ -78,6 +78,12 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+# Optional session setting that separates the stored outputs of different
+# environments (for example "dev" and "prod") under one shared folder.
+NAMESPACE_CONF = "fieldspark.namespace"
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared folder for one job's outputs."""
-    return os.path.join(shared_dir(spark), "fieldspark", *parts)
+    namespace = spark.conf.get(NAMESPACE_CONF, None) or "default"
+    return os.path.join(shared_dir(spark), "fieldspark", namespace, *parts)
