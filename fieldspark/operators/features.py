@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldspark.operators.keys import attach_key, rank_dictionary
+from fieldspark.operators.keys import DEFAULT_BROADCAST_LIMIT, attach_key, rank_dictionary
 
 
 @dataclass(frozen=True)
@@ -78,9 +78,15 @@ def label_encode(df: DataFrame, cols: list[str], suffix: str = "_encoded") -> Da
     broadcast; large ones (free text) are ranked with a distributed sort
     and joined with a shuffle.
     """
+    # One pass of HyperLogLog sketches bounds every dictionary's size
+    # (relative error 1%, so 5% headroom plus the NULL entry is safe);
+    # only a dictionary that may be large is counted exactly.
+    estimates = df.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in cols]).first()
     out = df
     for c in cols:
-        ranked, small = rank_dictionary(df, [c], "_code")
+        bound = int(estimates[c] * 1.05) + 2
+        ranked, small = rank_dictionary(df, [c], "_code",
+                                        size_bound=bound if bound <= DEFAULT_BROADCAST_LIMIT else None)
         out = attach_key(out, ranked, [c], "_code", small)
         out = out.withColumn(f"{c}{suffix}", (F.col("_code") - 1).cast("int")).drop("_code")
     keep = []

@@ -48,12 +48,17 @@ def global_row_number(df: DataFrame, order: list, out: str = "row_number") -> Da
 
 
 def rank_dictionary(keys: DataFrame, cols: list[str], id_name: str,
-                    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> tuple[DataFrame, bool]:
+                    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+                    size_bound: int | None = None) -> tuple[DataFrame, bool]:
     """Dense ids for distinct key tuples; returns the dictionary and whether
-    it is small enough to broadcast."""
+    it is small enough to broadcast.
+
+    ``size_bound`` is a known upper bound on the number of distinct tuples
+    (for example from a sketch); without it the tuples are counted.
+    """
     order = [F.col(c).asc_nulls_last() for c in cols]
     distinct = keys.select(*cols).distinct()
-    n = distinct.count()
+    n = size_bound if size_bound is not None else distinct.count()
     if n <= broadcast_limit:
         ranked = distinct.withColumn(id_name, F.dense_rank().over(Window.orderBy(*order)))
         return ranked, True
