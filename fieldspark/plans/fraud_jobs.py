@@ -26,7 +26,7 @@ from fieldspark.operators.profiling import (approx_count_distinct, count_distinc
                                             distinct_value_counts, narrowed_types, null_counts,
                                             profile_table)
 from fieldspark.plans import fraud
-from fieldspark.session import job_folder, new_run_id
+from fieldspark.session import job_folder, new_run_id, shared_dir
 from fieldspark.sources.csv import scan_csv, write_csv
 from fieldspark.sources.raw import TXN_SCHEMA, read_txn, table_path
 from fieldspark.sources.tables import TableStore
@@ -228,8 +228,16 @@ def trained_model(spark: SparkSession, tables_dir: str,
 
 
 def _train(spark: SparkSession, tables_dir: str, params: M.BoostParams, store: TableStore) -> M.EarlyStoppedModel:
-    table, _, fit_rows, holdout = _split_frames(spark, tables_dir)
+    table, split, _, _ = _split_frames(spark, tables_dir)
     features = fraud.model_features(table)
+    # Boosting makes many passes; checkpoint the split feature table into the
+    # shared folder once so they neither recompute its windows and joins nor
+    # depend on a long lineage when an executor is lost.
+    shared_dir(spark)
+    split = split.checkpoint(eager=True)
+    train = split.where(F.col("split") == "train")
+    holdout_rows = M.holdout_flag()
+    fit_rows, holdout = train.where(~holdout_rows), train.where(holdout_rows)
     run_id = new_run_id()
     model_dir = os.path.join(store.root, "models", run_id)
     model = M.train_with_early_stopping(fit_rows, holdout, features, "fraudulent_flag", params, model_dir)
