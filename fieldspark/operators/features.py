@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldspark.operators.keys import DEFAULT_BROADCAST_LIMIT, attach_key, rank_dictionary
+from fieldspark.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -68,28 +69,39 @@ def one_hot_encode(df: DataFrame, levels: dict[str, tuple]) -> DataFrame:
     return df.select(out)
 
 
-def label_encode(df: DataFrame, cols: list[str], suffix: str = "_encoded") -> DataFrame:
+def label_encode(df: DataFrame, cols: list[str], suffix: str = "_encoded",
+                 broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Replace each column with ``<column>_encoded``: the 0-based position
     of its value among the column's distinct non-NULL values in binary
     string order; NULL gets the number of distinct non-NULL values.
 
-    Each column's dictionary ranks its distinct values with NULL last, so
-    NULL's position is exactly that count.  Small dictionaries are
-    broadcast; large ones (free text) are ranked with a distributed sort
-    and joined with a shuffle.
+    All dictionaries come from one scan: the columns are unpivoted into
+    (column, value) pairs, made distinct (map-side first), counted per
+    column, and ranked with NULL last, so NULL's position is exactly that
+    count.  Dictionaries under ``broadcast_limit`` entries are ranked per
+    column in one task and broadcast; a larger one (free text) is ranked
+    with a distributed sort and joined with a shuffle.
     """
-    # One pass of HyperLogLog sketches bounds every dictionary's size
-    # (relative error 1%, so 5% headroom plus the NULL entry is safe);
-    # only a dictionary that may be large is counted exactly.
-    estimates = df.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in cols]).first()
+    pairs = (df.select(F.explode(F.array(*[
+                F.struct(F.lit(i).alias("_col"), F.col(c).cast("string").alias("_value"))
+                for i, c in enumerate(cols)])).alias("_p"))
+             .select("_p.*").distinct())
+    sizes = {r["_col"]: r["count"] for r in pairs.groupBy("_col").count().collect()}
+    small_ranked = pairs.where(F.col("_col").isin([i for i in sizes if sizes[i] <= broadcast_limit])).withColumn(
+        "_code", F.dense_rank().over(Window.partitionBy("_col").orderBy(F.col("_value").asc_nulls_last())))
+    # Written once to the shared folder, so the per-column broadcasts read
+    # the small dictionaries instead of rescanning the table.
+    shared_dir(df.sparkSession)
+    small_ranked = small_ranked.checkpoint(eager=True)
     out = df
-    for c in cols:
-        bound = int(estimates[c] * 1.05) + 2
-        ranked, small = rank_dictionary(df, [c], "_code",
-                                        size_bound=bound if bound <= DEFAULT_BROADCAST_LIMIT else None)
-        out = attach_key(out, ranked, [c], "_code", small)
-        out = out.withColumn(f"{c}{suffix}", (F.col("_code") - 1).cast("int")).drop("_code")
-    keep = []
-    for c in df.columns:
-        keep.append(f"{c}{suffix}" if c in cols else c)
-    return out.select(*keep)
+    for i, c in enumerate(cols):
+        code = f"_code{i}"
+        if sizes.get(i, 0) <= broadcast_limit:
+            ranked = small_ranked.where(F.col("_col") == i).select(
+                F.col("_value").alias(c), F.col("_code").alias(code))
+            out = attach_key(out, ranked, [c], code, True)
+        else:
+            ranked, small = rank_dictionary(df, [c], code, broadcast_limit)
+            out = attach_key(out, ranked, [c], code, small)
+        out = out.withColumn(f"{c}{suffix}", (F.col(code) - 1).cast("int")).drop(code)
+    return out.select(*[f"{c}{suffix}" if c in cols else c for c in df.columns])

@@ -72,7 +72,7 @@ def txn_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_count_distinct(_txns(spark, tables_dir),
-                                 {"transaction_ids": "transaction_id", "users": "user_id"})
+                                 {"transaction_ids": "transaction_id", "users": "user_id"}, rsd=0.015)
 
 
 def txn_most_repeated_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def avg_monthly_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_avg_monthly_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    monthly = monthly_distinct(_in_years(spark, tables_dir), "_ts", {"users": "user_id"}, approx_rsd=0.01)
+    monthly = monthly_distinct(_in_years(spark, tables_dir), "_ts", {"users": "user_id"}, approx_rsd=0.015)
     return yearly_mean(monthly, "users", "avg_monthly_users")
 
 

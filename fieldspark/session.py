@@ -56,15 +56,18 @@ def apply_required_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster sets it; otherwise makes
-    a fresh local folder (only suitable for a single-machine session) and
-    records it in the session so later calls agree.
+    Uses ``spark.checkpoint.dir`` when the cluster sets it.  Without it, a
+    single-machine (``local``) session gets a fresh local folder, recorded
+    in the session so later calls agree; any other session is refused,
+    since a machine-local folder is not visible to other executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="fieldspark-")
         spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
