@@ -16,6 +16,13 @@ def parse_timestamp(col: Column, fmt: str) -> Column:
     return F.to_timestamp_ntz(col, F.lit(fmt))
 
 
+def parse_iso_leniently(col: Column) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``, NULL where it is
+    no such time; the session's time zone has no part in it."""
+    shaped = F.when(col.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), col)
+    return shaped.try_cast("timestamp_ntz")
+
+
 def parse_minute_text(col: Column) -> Column:
     """Parse trimmed ``M/d/yyyy H:m`` text (NULL stays NULL)."""
     return parse_timestamp(F.trim(col), MINUTE_TEXT_FORMAT)

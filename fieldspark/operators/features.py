@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldspark.operators.keys import DEFAULT_BROADCAST_LIMIT, attach_key, rank_dictionary
+from fieldspark.operators.keys import BROADCAST_BYTES, DEFAULT_BROADCAST_LIMIT, attach_key, rank_dictionary
 from fieldspark.session import shared_dir
 
 
@@ -86,7 +86,9 @@ def label_encode(df: DataFrame, cols: list[str], suffix: str = "_encoded",
                 F.struct(F.lit(i).alias("_col"), F.col(c).cast("string").alias("_value"))
                 for i, c in enumerate(cols)])).alias("_p"))
              .select("_p.*").distinct())
-    sizes = {r["_col"]: r["count"] for r in pairs.groupBy("_col").count().collect()}
+    sizes = {r["_col"]: r["n"] if (r["bytes"] or 0) <= BROADCAST_BYTES else broadcast_limit + 1
+             for r in pairs.groupBy("_col").agg(F.count(F.lit(1)).alias("n"),
+                                                F.sum(F.octet_length("_value")).alias("bytes")).collect()}
     small_ranked = pairs.where(F.col("_col").isin([i for i in sizes if sizes[i] <= broadcast_limit])).withColumn(
         "_code", F.dense_rank().over(Window.partitionBy("_col").orderBy(F.col("_value").asc_nulls_last())))
     # Written once to the shared folder, so the per-column broadcasts read

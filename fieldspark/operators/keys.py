@@ -3,8 +3,8 @@
 Ids are gap-free dense ranks over the distinct key tuples in binary string
 order, NULLs last.  Ranking every raw row with an unpartitioned window
 would send all rows to one task, so only the distinct tuples are ranked.
-Their number is counted first: a dictionary under ``broadcast_limit``
-tuples is ranked in one task and broadcast to the rows; a larger one is
+Their number and bytes are counted first: a dictionary under
+``broadcast_limit`` tuples and ``BROADCAST_BYTES`` is ranked in one task and broadcast to the rows; a larger one is
 ranked with a distributed sort (:func:`global_row_number`) and joined back
 with a shuffle.
 """
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from fieldspark.session import shared_dir
 
-# Largest dictionary ranked in one task and broadcast to the rows.
+# Largest dictionary ranked in one task and broadcast to the rows: entries,
+# and bytes of text.
 DEFAULT_BROADCAST_LIMIT = 500_000
+BROADCAST_BYTES = 64 << 20
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -48,18 +50,14 @@ def global_row_number(df: DataFrame, order: list, out: str = "row_number") -> Da
 
 
 def rank_dictionary(keys: DataFrame, cols: list[str], id_name: str,
-                    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-                    size_bound: int | None = None) -> tuple[DataFrame, bool]:
+                    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> tuple[DataFrame, bool]:
     """Dense ids for distinct key tuples; returns the dictionary and whether
-    it is small enough to broadcast.
-
-    ``size_bound`` is a known upper bound on the number of distinct tuples
-    (for example from a sketch); without it the tuples are counted.
-    """
+    it is small enough, in entries and bytes, to broadcast."""
     order = [F.col(c).asc_nulls_last() for c in cols]
     distinct = keys.select(*cols).distinct()
-    n = size_bound if size_bound is not None else distinct.count()
-    if n <= broadcast_limit:
+    n, size = distinct.agg(F.count(F.lit(1)), F.sum(F.octet_length(F.concat_ws("", *[
+        F.col(c).cast("string") for c in cols])))).first()
+    if n <= broadcast_limit and (size or 0) <= BROADCAST_BYTES:
         ranked = distinct.withColumn(id_name, F.dense_rank().over(Window.orderBy(*order)))
         return ranked, True
     ranked = global_row_number(distinct, order, id_name)

@@ -9,19 +9,18 @@ cluster's shared folder and return what was stored.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldspark.functions.text import strip_quotes
-from fieldspark.functions.time import ISO_SECONDS_FORMAT
+from fieldspark.functions.time import parse_iso_leniently
 from fieldspark.operators.cleaning import fill_null_strings
 from fieldspark.operators.quality import (Rule, accepted_value_violations as _violations,
                                           quality_report, raise_on_errors)
 from fieldspark.plans import farm
-from fieldspark.session import job_folder, new_run_id
+from fieldspark.session import job_folder, new_run_id, qualified
 from fieldspark.sources.raw import FARM_FEEDS, read_feed
 from fieldspark.sources.tables import TableStore
 
@@ -80,7 +79,7 @@ def load_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def warehouse_store(spark: SparkSession, tables_dir: str, area: str = "warehouse") -> TableStore:
     """The store for tables built from one input folder."""
-    digest = hashlib.md5(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    digest = hashlib.md5(qualified(spark, tables_dir).encode()).hexdigest()[:12]
     return TableStore(spark, job_folder(spark, area, digest))
 
 
@@ -342,7 +341,7 @@ def sensor_minutes_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_readings(raw: DataFrame, lateness_minutes: int = 60) -> DataFrame:
     """Raw sensor rows that reached the loader more than ``lateness`` after
     they were taken (repeats included; unparseable or NULL times skipped)."""
-    reading_time = F.try_to_timestamp(strip_quotes(F.col("ts")), F.lit(ISO_SECONDS_FORMAT)).cast("timestamp_ntz")
+    reading_time = parse_iso_leniently(strip_quotes(F.col("ts")))
     rows = raw.select(strip_quotes(F.col("sensor_id")).alias("sensor_id"),
                       reading_time.alias("reading_time"), "received_at")
     late = rows.where(F.col("reading_time").isNotNull() & (

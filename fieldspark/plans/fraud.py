@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldspark.functions.time import ISO_SECONDS_FORMAT, parse_timestamp
+from fieldspark.functions.time import ISO_SECONDS_FORMAT, parse_iso_leniently, parse_timestamp
 from fieldspark.operators.duplicates import label_duplicates
 from fieldspark.operators.features import PAYMENT_BINS, bin_column, label_encode, one_hot_encode
 
@@ -27,8 +27,8 @@ CATEGORICAL_COLUMNS = [
 ]
 IDENTIFYING_COLUMNS = ["transaction_id", TIME_COLUMN, "user_id", "merchant_id", "ip_address",
                        "user_email_domain"]
-# Duplicate labels that get indicator columns; later occurrences get zeros
-# in all of them, which keeps the table's schema fixed whatever the data.
+# Duplicate labels that get indicator columns.  Later occurrences are told
+# apart by the numeric column dup_occurrence, so the schema stays fixed.
 DUP_LEVELS = ("1Dup", "2Dup", "3Dup", "4Dup", "NonDup")
 
 
@@ -39,7 +39,7 @@ def parsed_time(col: str = TIME_COLUMN) -> F.Column:
 
 def lenient_time(col: str = TIME_COLUMN) -> F.Column:
     """Payment time, NULL when the text does not parse."""
-    return F.try_to_timestamp(F.col(col), F.lit(ISO_SECONDS_FORMAT)).cast("timestamp_ntz")
+    return parse_iso_leniently(F.col(col))
 
 
 def duplicate_labels(txns: DataFrame, out: str = "dup_label") -> DataFrame:
@@ -68,7 +68,9 @@ def feature_table(txns: DataFrame, dup_levels: tuple = DUP_LEVELS) -> DataFrame:
     labelled = duplicate_labels(txns)
     banded = add_bins(labelled)
     ts = parsed_time()
-    dated = banded.withColumns({"year": F.year(ts), "month": F.month(ts)})
+    occurrence = F.when(F.col("dup_label") == "NonDup", 0).otherwise(
+        F.regexp_extract("dup_label", "^([0-9]+)", 1).try_cast("int"))
+    dated = banded.withColumns({"year": F.year(ts), "month": F.month(ts), "dup_occurrence": occurrence})
     levels = {spec.out: spec.labels for spec in PAYMENT_BINS}
     levels["dup_label"] = tuple(dup_levels)
     encoded = one_hot_encode(dated.drop(*IDENTIFYING_COLUMNS), levels)

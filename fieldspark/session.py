@@ -75,6 +75,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, the same from every folder."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 def new_run_id() -> str:
     """A sortable, unique id for one run of a job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")

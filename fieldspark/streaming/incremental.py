@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldspark.session import job_folder
+from fieldspark.session import job_folder, qualified
+from fieldspark.sources.raw import table_path
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH_COLUMN = "_batch_id"
@@ -38,16 +39,22 @@ class StreamPaths:
 
 def stream_paths(spark: SparkSession, name: str, source_dir: str) -> StreamPaths:
     """Checkpoint and table folders of a named stream over one source."""
-    digest = hashlib.md5(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    digest = hashlib.md5(qualified(spark, source_dir).encode()).hexdigest()[:12]
     root = job_folder(spark, "streams", name, digest)
     return StreamPaths(os.path.join(root, "checkpoint"), os.path.join(root, "table"))
 
 
 def read_table_stream(spark: SparkSession, source_dir: str, name: str, schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one table (``<name>.parquet`` or parts matching
-    it) from a folder; new files are picked up as they land."""
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream one table of a folder: the part files of ``<name>.parquet`` where
+    that is a folder, picked up as they land, else that single file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        source_dir = table_path(source_dir, name)
+    else:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)

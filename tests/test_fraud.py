@@ -6,12 +6,14 @@ import math
 
 from pyspark.sql import functions as F
 
+from fieldspark.functions.time import parse_iso_leniently
 from fieldspark.operators.duplicates import duplicate_rows, label_duplicates
 from fieldspark.operators.features import CREDIT_SCORE_BINS, REPUTATION_BINS, bin_column, label_encode, one_hot_encode
 from fieldspark.operators.model import classification_report, train_test_split
 from fieldspark.operators.profiling import narrowed_types
 from fieldspark.plans import fraud
 from fieldspark.sources.csv import scan_csv, write_csv
+from fieldspark.sources.raw import TXN_SCHEMA
 
 
 def test_narrowing_uses_strict_bounds(spark):
@@ -121,3 +123,23 @@ def test_feature_table_indicators_sum_to_one(spark, sf001):
         "user_age >= 10 AND user_age < 90").agg(F.min("s"), F.max("s")).first()
     assert tuple(sums) == (1, 1)
     assert "row_id" in table.columns and "transaction_id" not in table.columns
+
+
+def test_late_occurrences_stay_distinct_in_features(spark):
+    """Seven records of one payment id: each keeps its own occurrence number."""
+    values = {f.name: None for f in TXN_SCHEMA.fields}
+    rows = [tuple({**values, "row_id": i, "transaction_id": 5 if i < 7 else 9,
+                   "transaction_date_and_time": f"2023-01-0{i + 1} 00:00:00"}.values()) for i in range(8)]
+    table = fraud.feature_table(spark.createDataFrame(rows, TXN_SCHEMA))
+    assert {r.row_id: r.dup_occurrence for r in table.collect()} == {**{i: i + 1 for i in range(7)}, 7: 0}
+
+
+def test_lenient_times_do_not_depend_on_the_session_zone(spark):
+    """02:30 on this day does not exist in New York, but is a fine zoneless time."""
+    df = spark.createDataFrame([("2023-03-12 02:30:00",), ("2023-13-12 02:30:00",), ("x",), (None,)], "t string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(parse_iso_leniently(F.col("t")).cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2023-03-12 02:30:00", None, None, None]

@@ -43,10 +43,11 @@ def test_minute_stream_resumes_and_matches_batch(spark, scratch):
     source = os.path.join(scratch, "source")
     staged = os.path.join(scratch, "staged")
     files = _batch_files(spark, staged)
-    os.makedirs(source)
+    parts = os.path.join(source, "sensor_raw.parquet")  # a table of part files, as clusters write it
+    os.makedirs(parts)
     paths = stream_paths(spark, "test-minute", scratch)
     for f in files[:2]:
-        os.rename(f, os.path.join(source, os.path.basename(f)))
+        os.rename(f, os.path.join(parts, os.path.basename(f)))
 
     def run():
         raw = read_table_stream(spark, source, "sensor_raw", feed_schema("sensor_raw"), max_files_per_trigger=1)
@@ -54,10 +55,10 @@ def test_minute_stream_resumes_and_matches_batch(spark, scratch):
 
     first = run()
     assert first.count() == 4
-    os.rename(files[2], os.path.join(source, os.path.basename(files[2])))
+    os.rename(files[2], os.path.join(parts, os.path.basename(files[2])))
     final = run()
     batch = farm.stg_sensor(spark.read.schema(feed_schema("sensor_raw")).parquet(
-        *[os.path.join(source, os.path.basename(f)) for f in files]))
+        *[os.path.join(parts, os.path.basename(f)) for f in files]))
     assert_same_rows(final, batch)
     s1 = [r for r in final.collect() if r.sensor_id == "S1" and r.ts == T0][0]
     assert str(s1.avg_temperature) == "10.066667"
@@ -66,9 +67,10 @@ def test_minute_stream_resumes_and_matches_batch(spark, scratch):
 def test_reading_dedup_stream_counts_copies(spark, scratch):
     source = os.path.join(scratch, "source")
     staged = _batch_files(spark, os.path.join(scratch, "staged"))
-    os.makedirs(source)
+    parts = os.path.join(source, "sensor_raw.parquet")
+    os.makedirs(parts)
     for f in staged:
-        os.rename(f, os.path.join(source, os.path.basename(f)))
+        os.rename(f, os.path.join(parts, os.path.basename(f)))
     raw = read_table_stream(spark, source, "sensor_raw", feed_schema("sensor_raw"), max_files_per_trigger=1)
     out = run_to_completion(spark, reading_copies(raw), stream_paths(spark, "test-dedup", scratch),
                             ["sensor_id", "ts", "temperature", "humidity", "soil_moisture",
