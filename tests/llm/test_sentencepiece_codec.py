@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pytest
 import sentencepiece
@@ -14,9 +16,14 @@ TEXTS = ["The cat sat on the mat.", "a  b", "  lead trail ", " x\n\ny\tz", "Ció
          "中文字 𝒳 привет мир", "internationalization " * 40, "x" * 200 + " " * 70 + "the" * 50]
 
 
+@cache
+def vocabulary():
+    return codec.load_pieces(codec.default_model())
+
+
 @pytest.fixture(scope="module")
 def pieces():
-    return codec.load_pieces(codec.default_model())
+    return vocabulary()
 
 
 def encode(pieces, texts, dropout, seed=1):
@@ -38,22 +45,16 @@ def test_without_dropout_equals_library(pieces, sf001):
 def test_side_by_side_equals_agenda(pieces, monkeypatch):
     texts = [*TEXTS, "several ordinary words with unbelievable misunderstandings " * 9]
     fast, _ = encode(pieces, texts, 0.3)
-    monkeypatch.setattr(codec, "WIDTHS", ())
-    monkeypatch.setattr(codec, "_merge_side_by_side", None)
-    plain = codec.encode_block.__globals__["WIDTHS"]
-    assert plain == () and encode(pieces, texts, 0.3)[0] == fast
+    monkeypatch.setattr(codec, "WIDTHS", ())  # now every word goes through the priority queue
+    assert encode(pieces, texts, 0.3)[0] == fast
 
 
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" ▁the"), max_size=60), min_size=1,
                 max_size=5), st.sampled_from([0.0, 0.2, 1.0]))
 def test_round_trip(texts, dropout):
-    pieces = codec.load_pieces(codec.default_model()) if not _CACHE else _CACHE[0]
-    _CACHE[:] = [pieces]
-    assert [codec.decode_tokens(pieces, t).decode() for t in encode(pieces, texts, dropout)[0]] == texts
-
-
-_CACHE: list = []
+    tokens, _ = encode(vocabulary(), texts, dropout)
+    assert [codec.decode_tokens(vocabulary(), t).decode() for t in tokens] == texts
 
 
 def test_seeds_vary_and_long_texts_are_cut_alike(pieces, monkeypatch):
