@@ -69,14 +69,3 @@ def fix_spellings(col: Column, mapping: dict[str, str]) -> Column:
         expr = (F.when(col == F.lit(wrong), F.lit(right)) if expr is None
                 else expr.when(col == F.lit(wrong), F.lit(right)))
     return expr.otherwise(col)
-
-
-def length_guard(col: Column, max_len: int, what: str) -> Column:
-    """Fail the job when a text value is longer than ``max_len`` characters.
-
-    A plain cast to ``varchar(n)`` checks nothing in Spark, so the guard is
-    an explicit ``raise_error``.
-    """
-    return F.when(F.length(col) > F.lit(max_len), F.raise_error(
-        F.concat(F.lit(f"{what} longer than {max_len} characters: "), col))
-    ).otherwise(col)

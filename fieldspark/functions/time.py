@@ -5,16 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Field loggers write month/day/year hour:minute; leading zeros optional.
-MINUTE_TEXT_FORMAT = "M/d/yyyy H:m"
-# The sensor feed and the payment records use ISO text with seconds.
-ISO_SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
-
-def parse_timestamp(col: Column, fmt: str) -> Column:
-    """Parse text to ``timestamp_ntz``; with ANSI on, bad text fails the job."""
-    return F.to_timestamp_ntz(col, F.lit(fmt))
-
 
 def parse_iso_leniently(col: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``, NULL where it is
@@ -23,9 +13,12 @@ def parse_iso_leniently(col: Column) -> Column:
     return shaped.try_cast("timestamp_ntz")
 
 
-def parse_minute_text(col: Column) -> Column:
-    """Parse trimmed ``M/d/yyyy H:m`` text (NULL stays NULL)."""
-    return parse_timestamp(F.trim(col), MINUTE_TEXT_FORMAT)
+def parse_minute_leniently(col: Column) -> Column:
+    """Parse ``month/day/year hour:minute`` text, leading zeros optional, to
+    ``timestamp_ntz``; NULL where it is no such time."""
+    shape = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+    iso = F.regexp_replace(col, shape, "$3-$1-$2 $4:$5")
+    return F.when(col.rlike(shape), iso).try_cast("timestamp_ntz")
 
 
 def truncate_to_minute(col: Column) -> Column:

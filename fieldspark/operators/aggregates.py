@@ -45,16 +45,6 @@ def minute_avg(df: DataFrame, keys: list[str], measures: dict[str, Column],
     return finish_means(partial, keys, scales, out_scale, precision)
 
 
-def minute_sum(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
-    """Exact sum of each measure per group."""
-    return df.groupBy(*keys).agg(*[F.sum(c).alias(n) for n, c in measures.items()])
-
-
-def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct values or tuples of the listed columns."""
-    return df.select(*cols).distinct()
-
-
 def value_counts(df: DataFrame, col: str, out: str = "count") -> DataFrame:
     """Rows per non-NULL value, most frequent first, ties by value."""
     return (df.where(F.col(col).isNotNull()).groupBy(col)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldspark.functions.text import length_guard
 
 
 def drop_null_rows(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -33,9 +33,17 @@ def drop_sentinel_rows(df: DataFrame, cols: Iterable[str], sentinel: str = "NA")
     return df if cond is None else df.where(cond)
 
 
-def trim_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Strip leading and trailing spaces (``trim`` keeps tabs)."""
-    return df.withColumns({c: F.trim(F.col(c)) for c in cols})
+def fail_where(df: DataFrame, misfits: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Fail the job on a row that meets any condition; pass all others on.
+
+    ``misfits`` maps a message to a condition (never NULL) and the text to
+    report.  The conditions form a row filter, so they are evaluated whichever
+    columns a later step reads.
+    """
+    failed = reduce(lambda a, b: a | b, [condition for condition, _ in misfits.values()])
+    message = F.coalesce(*[F.when(condition, F.concat(F.lit(f"{m}: "), text))
+                           for m, (condition, text) in misfits.items()])
+    return df.where(F.when(failed, F.raise_error(message)).otherwise(F.lit(True)))
 
 
 def fill_null_strings(df: DataFrame, value: str = "") -> DataFrame:
@@ -48,38 +56,9 @@ def fill_null_strings(df: DataFrame, value: str = "") -> DataFrame:
     ])
 
 
-def cast_to_contract(df: DataFrame, contract: list[tuple[str, str, int | None]]) -> DataFrame:
-    """Cast columns to a declared typed schema, in the contract's order.
-
-    Each entry is ``(name, spark_type, max_text_length)``.  Text columns get
-    a length guard that fails the job on over-long values; numeric casts
-    are strict under ANSI mode and round half away from zero.
-    """
-    out = []
-    for name, dtype, max_len in contract:
-        col = F.col(name)
-        if max_len is not None:
-            col = length_guard(col, max_len, name)
-        out.append(col.cast(dtype).alias(name))
-    return df.select(out)
-
-
-def project_columns(df: DataFrame, keep: list[str] | None = None,
-                    drop: list[str] | None = None,
-                    constants: dict | None = None) -> DataFrame:
-    """Keep, drop or add constant columns."""
-    if keep is not None:
-        df = df.select(*keep)
-    if drop:
-        df = df.drop(*drop)
-    if constants:
-        df = df.withColumns({k: F.lit(v) for k, v in constants.items()})
-    return df
-
-
-def select_by_type(df: DataFrame, types: tuple[type, ...] = (T.StringType,)) -> list[str]:
-    """Names of the columns whose type is one of ``types`` (schema only)."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, types)]
+def select_by_type(schema: T.StructType, types: tuple[type, ...] = (T.StringType,)) -> list[str]:
+    """Names of the columns whose type is one of ``types``."""
+    return [f.name for f in schema.fields if isinstance(f.dataType, types)]
 
 
 def filter_year_range(df: DataFrame, ts: Column | str, first: int, last: int) -> DataFrame:

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldspark.operators.keys import BROADCAST_BYTES, DEFAULT_BROADCAST_LIMIT, attach_key, rank_dictionary
-from fieldspark.session import shared_dir
+from fieldspark.operators.keys import global_row_number
+from fieldspark.session import job_folder, new_run_id
+from fieldspark.sources.tables import stored
 
 
 @dataclass(frozen=True)
@@ -69,41 +70,46 @@ def one_hot_encode(df: DataFrame, levels: dict[str, tuple]) -> DataFrame:
     return df.select(out)
 
 
-def label_encode(df: DataFrame, cols: list[str], suffix: str = "_encoded",
-                 broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Replace each column with ``<column>_encoded``: the 0-based position
-    of its value among the column's distinct non-NULL values in binary
-    string order; NULL gets the number of distinct non-NULL values.
+def code_book(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The integer code of every distinct value of the listed columns.
 
-    All dictionaries come from one scan: the columns are unpivoted into
-    (column, value) pairs, made distinct (map-side first), counted per
-    column, and ranked with NULL last, so NULL's position is exactly that
-    count.  Dictionaries under ``broadcast_limit`` entries are ranked per
-    column in one task and broadcast; a larger one (free text) is ranked
-    with a distributed sort and joined with a shuffle.
+    One row per column and value: ``column_name``, ``code``, ``value`` and
+    ``rows``, the number of rows holding it.  Codes run from 0 in binary string
+    order, and NULL comes last, so its code is the number of distinct non-NULL
+    values.  All columns come from one scan: they are unpivoted into (column,
+    value) pairs, counted map-side first, and numbered in one distributed sort.
     """
     pairs = (df.select(F.explode(F.array(*[
-                F.struct(F.lit(i).alias("_col"), F.col(c).cast("string").alias("_value"))
-                for i, c in enumerate(cols)])).alias("_p"))
-             .select("_p.*").distinct())
-    sizes = {r["_col"]: r["n"] if (r["bytes"] or 0) <= BROADCAST_BYTES else broadcast_limit + 1
-             for r in pairs.groupBy("_col").agg(F.count(F.lit(1)).alias("n"),
-                                                F.sum(F.octet_length("_value")).alias("bytes")).collect()}
-    small_ranked = pairs.where(F.col("_col").isin([i for i in sizes if sizes[i] <= broadcast_limit])).withColumn(
-        "_code", F.dense_rank().over(Window.partitionBy("_col").orderBy(F.col("_value").asc_nulls_last())))
-    # Written once to the shared folder, so the per-column broadcasts read
-    # the small dictionaries instead of rescanning the table.
-    shared_dir(df.sparkSession)
-    small_ranked = small_ranked.checkpoint(eager=True)
+                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                for c in cols])).alias("_p"))
+             .groupBy("_p.column_name", "_p.value").agg(F.count(F.lit(1)).alias("rows")))
+    numbered = global_row_number(stored(pairs), [F.col("column_name"), F.col("value").asc_nulls_last()], "_n")
+    first = numbered.groupBy("column_name").agg(F.min("_n").alias("_first"))
+    return numbered.join(first, "column_name").select(
+        "column_name", (F.col("_n") - F.col("_first")).cast("int").alias("code"), "value", "rows")
+
+
+def label_encode(df: DataFrame, cols: list[str], codes: DataFrame | None = None,
+                 suffix: str = "_encoded") -> DataFrame:
+    """Replace each column with ``<column>_encoded``, its value's code.
+
+    ``codes`` is a :func:`code_book`, by default that of ``df`` itself.  NULL,
+    and a value that the book lacks, get the number of the column's non-NULL
+    values.  Each column's codes are written apart, so Spark broadcasts the
+    small ones and shuffles for a large one (free text).
+    """
+    codes = stored(code_book(df, cols) if codes is None else codes)
+    known = codes.where(F.col("value").isNotNull())
+    sizes = {r.column_name: r.n for r in known.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    folder = job_folder(df.sparkSession, "intermediate", new_run_id())
+    known.select("column_name", "value", "code").write.partitionBy("column_name").parquet(folder)
     out = df
-    for i, c in enumerate(cols):
-        code = f"_code{i}"
-        if sizes.get(i, 0) <= broadcast_limit:
-            ranked = small_ranked.where(F.col("_col") == i).select(
-                F.col("_value").alias(c), F.col("_code").alias(code))
-            out = attach_key(out, ranked, [c], code, True)
-        else:
-            ranked, small = rank_dictionary(df, [c], code, broadcast_limit)
-            out = attach_key(out, ranked, [c], code, small)
-        out = out.withColumn(f"{c}{suffix}", (F.col(code) - 1).cast("int")).drop(code)
+    for c in cols:
+        code = F.lit(0)
+        if c in sizes:
+            book = df.sparkSession.read.schema("value string, code int").parquet(f"{folder}/column_name={c}")
+            out = out.join(book.select(F.col("value").alias(f"_value_{c}"), F.col("code").alias(f"_code_{c}")),
+                           F.col(c) == F.col(f"_value_{c}"), "left").drop(f"_value_{c}")
+            code = F.coalesce(F.col(f"_code_{c}"), F.lit(sizes[c]))
+        out = out.withColumn(f"{c}{suffix}", code.cast("int")).drop(f"_code_{c}")
     return out.select(*[f"{c}{suffix}" if c in cols else c for c in df.columns])

@@ -9,7 +9,9 @@ sort-merge join whose skewed partitions are split
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,14 +41,6 @@ def join_keep_left(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
     return left.join(r, cond, "inner").select(*[left[c] for c in left.columns])
 
 
-def join_aligned_series(frames: list[DataFrame], ts: str) -> DataFrame:
-    """Inner join of per-minute series, keeping minutes present in all."""
-    out = frames[0]
-    for other in frames[1:]:
-        out = out.join(other, ts, "inner")
-    return out
-
-
 def semi_join_singletons(df: DataFrame, key: str) -> DataFrame:
     """Rows whose non-NULL key occurs exactly once.
 
@@ -57,3 +51,24 @@ def semi_join_singletons(df: DataFrame, key: str) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
                  .select(key))
     return df.join(singles, key, "left_semi")
+
+
+def missing_keys(fact: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
+    """Count the fact rows whose key equals that of no dimension row.
+
+    One row: ``rows``; ``null_rows``, those with a NULL in the key;
+    ``orphan_rows``, those whose complete key is missing; ``orphan_keys``, the
+    distinct keys among them.  Both sides are reduced to distinct keys before
+    the join, so a hot key costs one row.
+    """
+    incomplete = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    held = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    known = dimension.select(*keys).distinct().withColumn("_known", F.lit(True))
+    orphan = F.col("_known").isNull() & ~incomplete
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0)).cast("bigint")
+
+    return held.join(known, keys, "left").agg(
+        total(F.lit(True)).alias("rows"), total(incomplete).alias("null_rows"),
+        total(orphan).alias("orphan_rows"), F.count_if(orphan).alias("orphan_keys"))

@@ -1,25 +1,20 @@
 """Data-dependent surrogate keys and global numbering.
 
-Ids are gap-free dense ranks over the distinct key tuples in binary string
-order, NULLs last.  Ranking every raw row with an unpartitioned window
-would send all rows to one task, so only the distinct tuples are ranked.
-Their number and bytes are counted first: a dictionary under
-``broadcast_limit`` tuples and ``BROADCAST_BYTES`` is ranked in one task and broadcast to the rows; a larger one is
-ranked with a distributed sort (:func:`global_row_number`) and joined back
-with a shuffle.
+Ids are gap-free ranks over the distinct key tuples in binary string order,
+NULLs last.  Only the distinct tuples are ranked, always by a distributed sort
+(:func:`global_row_number`), and written to the shared folder, so that the
+feed is read once for them.  The join back to the rows carries no hint: Spark
+knows the dictionary's size in bytes and broadcasts it only where that is small.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldspark.session import shared_dir
-
-# Largest dictionary ranked in one task and broadcast to the rows: entries,
-# and bytes of text.
-DEFAULT_BROADCAST_LIMIT = 500_000
-BROADCAST_BYTES = 64 << 20
+from fieldspark.sources.tables import stored
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -28,14 +23,12 @@ def global_row_number(df: DataFrame, order: list, out: str = "row_number") -> Da
     """Number rows 1..n in a total order without a single-partition window.
 
     The rows are range-partitioned and sorted by ``order`` (which must make
-    the order total), checkpointed so that every later use sees the same
+    the order total), written once so that every later use sees the same
     partitioning, and numbered by adding each partition's offset (a table
     with one row per partition) to the position within the partition.
     """
-    shared_dir(df.sparkSession)  # make sure a checkpoint folder is set
-    sorted_rows = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .withColumn("_mid", F.monotonically_increasing_id())
-                   .checkpoint(eager=True))
+    sorted_rows = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _PART_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _PART_BITS) - 1))
     sizes = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -49,39 +42,12 @@ def global_row_number(df: DataFrame, order: list, out: str = "row_number") -> Da
         (F.coalesce(F.col("_offset"), F.lit(0)) + local + F.lit(1)).alias(out))
 
 
-def rank_dictionary(keys: DataFrame, cols: list[str], id_name: str,
-                    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> tuple[DataFrame, bool]:
-    """Dense ids for distinct key tuples; returns the dictionary and whether
-    it is small enough, in entries and bytes, to broadcast."""
+def add_rank_key(df: DataFrame, source: DataFrame, cols: list[str], id_name: str) -> DataFrame:
+    """Add ``id_name``: the rank from 1 of ``cols`` among their distinct tuples
+    in ``source``, which holds every tuple of ``df``."""
     order = [F.col(c).asc_nulls_last() for c in cols]
-    distinct = keys.select(*cols).distinct()
-    n, size = distinct.agg(F.count(F.lit(1)), F.sum(F.octet_length(F.concat_ws("", *[
-        F.col(c).cast("string") for c in cols])))).first()
-    if n <= broadcast_limit and (size or 0) <= BROADCAST_BYTES:
-        ranked = distinct.withColumn(id_name, F.dense_rank().over(Window.orderBy(*order)))
-        return ranked, True
-    ranked = global_row_number(distinct, order, id_name)
-    return ranked, False
-
-
-def attach_key(df: DataFrame, ranked: DataFrame, cols: list[str], id_name: str,
-               small: bool) -> DataFrame:
-    """Join a ranked dictionary back to rows with NULL-safe equality."""
-    renamed = ranked.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)],
-                            F.col(id_name))
-    if small:
-        renamed = F.broadcast(renamed)
-    cond = None
-    for i, c in enumerate(cols):
-        term = df[c].eqNullSafe(renamed[f"_k{i}"])
-        cond = term if cond is None else cond & term
-    joined = df.join(renamed, cond, "inner")
-    return joined.select(*[df[c] for c in df.columns], renamed[id_name])
-
-
-def dense_rank_key(df: DataFrame, cols: list[str], id_name: str,
-                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Add ``id_name``: the dense rank from 1 of ``cols`` among its distinct
-    tuples, in binary string order with NULLs last."""
-    ranked, small = rank_dictionary(df, cols, id_name, broadcast_limit)
-    return attach_key(df, ranked, cols, id_name, small)
+    distinct = stored(source.select(*cols).distinct())
+    ranked = stored(global_row_number(distinct, order, id_name)).select(
+        *[F.col(c).alias(f"_key{i}") for i, c in enumerate(cols)], F.col(id_name).cast("int").alias(id_name))
+    same = reduce(lambda a, b: a & b, [df[c].eqNullSafe(ranked[f"_key{i}"]) for i, c in enumerate(cols)])
+    return df.join(ranked, same).select(*[df[c] for c in df.columns], ranked[id_name])

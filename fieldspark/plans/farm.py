@@ -15,41 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldspark.functions.text import (extract_finding, fix_spellings, length_guard,
-                                       split_sensor_key, strip_quotes)
-from fieldspark.functions.time import (ISO_SECONDS_FORMAT, calendar_parts,
-                                       parse_minute_text, parse_timestamp,
-                                       truncate_to_minute)
 from fieldspark.functions.decimal import rounded_quotient
+from fieldspark.functions.time import calendar_parts, truncate_to_minute
 from fieldspark.operators.aggregates import minute_avg
-from fieldspark.operators.cleaning import drop_null_rows, drop_sentinel_rows
 from fieldspark.operators.joins import join_keep_left, join_time_category
-from fieldspark.operators.keys import attach_key, rank_dictionary
-
-# Known misspellings in the feeds and their repairs (exact, case-sensitive).
-CROP_TYPE_FIXES = {"Cron": "Corn", "Wheaat": "Wheat"}
-GROWTH_STAGE_FIXES = {"Flowerring": "Flowering", "Vegatative": "Vegetative"}
-PEST_ISSUE_FIXES = {"Aphidds": "Aphids"}
-IRRIGATION_METHOD_FIXES = {"Spinkler": "Sprinkler", "Driip": "Drip"}
-WATER_SOURCE_FIXES = {"Rivver": "River", "Wel": "Well"}
-PEST_TYPE_FIXES = {"Aphiods": "Aphids", "Slogs": "Slugs"}
-PEST_DESCRIPTION_FIXES = {"High Infestation Riskkk": "High Infestation Risk",
-                          "Infestation Deteced": "Infestation Detected"}
-PEST_SEVERITY_FIXES = {"Hihg": "High"}
-WEATHER_CONDITION_FIXES = {"Party Cloudy": "Partly Cloudy", "Claar": "Clear"}
-
-# Soil moisture is averaged from its text without rounding; a decimal with
-# eight integer and eight fractional digits holds any 8-character value.
-UNROUNDED_TEXT_DECIMAL = "decimal(16,8)"
-
-
-def _required(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop rows with NULL or exactly 'NA' (untrimmed) in any column."""
-    return drop_sentinel_rows(drop_null_rows(df, cols), cols)
-
-
-def _measure(name: str, dtype: str) -> F.Column:
-    return F.trim(F.col(name)).cast(dtype)
+from fieldspark.operators.keys import add_rank_key
+from fieldspark.plans.feeds import typed_rows
 
 
 # ---------------------------------------------------------------- staging
@@ -65,18 +36,8 @@ def stg_sensor(raw: DataFrame) -> DataFrame:
 
 
 def clean_sensor_readings(raw: DataFrame) -> DataFrame:
-    """Typed sensor readings: required measures present, quotes removed,
-    time cut to the minute, measures cast to their declared scale."""
-    measures = ["temperature", "humidity", "soil_moisture", "light_intensity", "battery_level"]
-    return _required(raw, measures).select(
-        strip_quotes(F.col("sensor_id")).alias("sensor_id"),
-        truncate_to_minute(parse_timestamp(strip_quotes(F.col("ts")), ISO_SECONDS_FORMAT)).alias("ts"),
-        _measure("temperature", "decimal(5,1)").alias("temperature"),
-        _measure("humidity", "decimal(5,1)").alias("humidity"),
-        _measure("soil_moisture", UNROUNDED_TEXT_DECIMAL).alias("soil_moisture"),
-        _measure("light_intensity", "decimal(5,0)").alias("light_intensity"),
-        _measure("battery_level", "decimal(5,1)").alias("battery_level"),
-    )
+    """Typed sensor readings with their time cut to the minute."""
+    return typed_rows(raw, "sensor_raw").withColumn("ts", truncate_to_minute(F.col("ts")))
 
 
 SENSOR_SCALES = {"temperature": 1, "humidity": 1, "soil_moisture": 8,
@@ -84,95 +45,49 @@ SENSOR_SCALES = {"temperature": 1, "humidity": 1, "soil_moisture": 8,
 
 
 def sensor_minute_means(clean: DataFrame) -> DataFrame:
-    """Per (ts, sensor_id) exact means of typed sensor readings.
+    """Per (ts, sensor_id) exact means of typed sensor readings."""
+    return minute_avg(clean, ["ts", "sensor_id"], {m: F.col(m) for m in SENSOR_SCALES}, SENSOR_SCALES)
 
-    Shared by the batch job and the incremental stream so both give the
-    same values.
-    """
-    out = minute_avg(clean, ["ts", "sensor_id"],
-                     {m: F.col(m) for m in SENSOR_SCALES}, SENSOR_SCALES)
-    return out.withColumn("sensor_id", length_guard(F.col("sensor_id"), 8, "sensor_id"))
+
+SOIL_SCALES = {"soil_comp": 2, "soil_moisture": 8, "soil_ph": 2, "nitrogen_level": 2,
+               "phosphorus_level": 2, "organic_matter": 2}
 
 
 def stg_soil(raw: DataFrame) -> DataFrame:
     """Average the raw soil probe feed to one row per minute."""
-    measures = ["soil_comp", "soil_moisture", "soil_ph", "nitrogen_level",
-                "phosphorus_level", "organic_matter"]
-    clean = _required(raw, measures).select(
-        parse_minute_text(F.col("ts")).alias("ts"),
-        *[_measure(m, UNROUNDED_TEXT_DECIMAL if m == "soil_moisture" else "decimal(10,2)").alias(m)
-          for m in measures])
-    scales = {m: (8 if m == "soil_moisture" else 2) for m in measures}
-    return minute_avg(clean, ["ts"], {m: F.col(m) for m in measures}, scales)
+    return minute_avg(typed_rows(raw, "soil_raw"), ["ts"], {m: F.col(m) for m in SOIL_SCALES}, SOIL_SCALES)
 
 
-def stg_weather(raw: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+def stg_weather(raw: DataFrame) -> DataFrame:
     """Average wind and rain per minute and repaired condition, with ids."""
-    cleaned = _required(raw, ["weather_condition", "wind_speed", "precipitation"]).select(
-        parse_minute_text(F.col("ts")).alias("ts"),
-        fix_spellings(F.trim(F.col("weather_condition")), WEATHER_CONDITION_FIXES).alias("weather_condition"),
-        _measure("wind_speed", "decimal(5,1)").alias("wind_speed"),
-        _measure("precipitation", "decimal(10,2)").alias("precipitation"),
-    )
-    means = minute_avg(cleaned, ["ts", "weather_condition"],
+    clean = typed_rows(raw, "weather_raw")
+    means = minute_avg(clean, ["ts", "weather_condition"],
                        {"wind_speed": F.col("wind_speed"), "precipitation": F.col("precipitation")},
                        {"wind_speed": 1, "precipitation": 2})
-    means = means.withColumn("weather_condition",
-                             length_guard(F.col("weather_condition"), 16, "weather_condition"))
-    out = _with_id(means, ["weather_condition"], "weather_id", broadcast_limit)
+    out = add_rank_key(means, clean, ["weather_condition"], "weather_id")
     return out.select("ts", "weather_condition", "weather_id", "avg_wind_speed", "avg_precipitation")
 
 
-def stg_crop(raw: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+def stg_crop(raw: DataFrame) -> DataFrame:
     """Total yield per minute, crop, stage and pest issue, with crop ids.
 
-    Unlike the other feeds, values are trimmed before the ``'NA'`` test,
-    so a padded ``' NA '`` is dropped too.
+    Unlike in the other feeds, a padded ``' NA '`` is dropped too.
     """
-    required = ["crop_type", "crop_yield", "growth_stage", "pest_issue"]
-    trimmed = drop_null_rows(raw, required).select(
-        *[F.trim(F.col(c)).alias(c) for c in ["ts", *required]])
-    clean = drop_sentinel_rows(trimmed, required).select(
-        parse_minute_text(F.col("ts")).alias("ts"),
-        fix_spellings(F.col("crop_type"), CROP_TYPE_FIXES).alias("crop_type"),
-        fix_spellings(F.col("growth_stage"), GROWTH_STAGE_FIXES).alias("growth_stage"),
-        fix_spellings(F.col("pest_issue"), PEST_ISSUE_FIXES).alias("pest_issue"),
-        F.col("crop_yield").cast("decimal(10,2)").alias("crop_yield"),
-    )
+    clean = typed_rows(raw, "crop_raw")
     totals = (clean.groupBy("ts", "crop_type", "growth_stage", "pest_issue")
                    .agg(F.sum("crop_yield").alias("total_crop_yield")))
-    totals = totals.select(
-        "ts",
-        *[length_guard(F.col(c), 16, c).alias(c) for c in ("crop_type", "growth_stage", "pest_issue")],
-        "total_crop_yield")
-    out = _with_id(totals, ["crop_type", "growth_stage"], "crop_id", broadcast_limit)
+    out = add_rank_key(totals, clean, ["crop_type", "growth_stage"], "crop_id")
     return out.select("ts", "crop_id", "crop_type", "growth_stage", "pest_issue", "total_crop_yield")
 
 
-def stg_irrigation(raw: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+def stg_irrigation(raw: DataFrame) -> DataFrame:
     """Total irrigation minutes per minute, sensor, location, method and
     source.  Each duration is rounded to a whole number before summing;
     ``irrigation_id`` ranks (method, source) and is stored as text."""
-    required = ["irrigation_method", "water_source", "irrigation_duration_min"]
-    sensor_id, location_id = split_sensor_key(F.col("sensor_id"))
-    clean = _required(raw, required).select(
-        parse_minute_text(F.col("ts")).alias("ts"),
-        sensor_id.alias("sensor_id"),
-        location_id.alias("location_id"),
-        fix_spellings(F.trim(F.col("irrigation_method")), IRRIGATION_METHOD_FIXES).alias("irrigation_method"),
-        fix_spellings(F.trim(F.col("water_source")), WATER_SOURCE_FIXES).alias("water_source"),
-        _measure("irrigation_duration_min", "decimal(5,0)").alias("duration"),
-    )
+    clean = typed_rows(raw, "irrigation_raw")
     totals = (clean.groupBy("ts", "sensor_id", "location_id", "irrigation_method", "water_source")
-                   .agg(F.sum("duration").alias("total_irrigation_duration_min")))
-    totals = totals.select(
-        "ts",
-        length_guard(F.col("sensor_id"), 8, "sensor_id").alias("sensor_id"),
-        length_guard(F.col("location_id"), 8, "location_id").alias("location_id"),
-        length_guard(F.col("irrigation_method"), 16, "irrigation_method").alias("irrigation_method"),
-        length_guard(F.col("water_source"), 8, "water_source").alias("water_source"),
-        "total_irrigation_duration_min")
-    out = _with_id(totals, ["irrigation_method", "water_source"], "irrigation_id", broadcast_limit)
+                   .agg(F.sum("irrigation_duration_min").alias("total_irrigation_duration_min")))
+    out = add_rank_key(totals, clean, ["irrigation_method", "water_source"], "irrigation_id")
     return out.select("ts", "sensor_id", "location_id",
                       F.col("irrigation_id").cast("string").alias("irrigation_id"),
                       "irrigation_method", "water_source", "total_irrigation_duration_min")
@@ -181,47 +96,20 @@ def stg_irrigation(raw: DataFrame, broadcast_limit: int | None = None) -> DataFr
 def stg_location(raw: DataFrame) -> DataFrame:
     """Typed sensor placements, one row per surviving raw row (repeats
     kept, no spelling repair).  A narrow projection: no shuffle."""
-    required = ["latitude", "longitude", "elevation", "region"]
-    sensor_id, location_id = split_sensor_key(F.col("sensor_id"))
-    return _required(raw, required).select(
-        length_guard(sensor_id, 8, "sensor_id").alias("sensor_id"),
-        length_guard(location_id, 8, "location_id").alias("location_id"),
-        length_guard(F.trim(F.col("location_name")), 16, "location_name").alias("location_name"),
-        _measure("latitude", "decimal(15,9)").alias("latitude"),
-        _measure("longitude", "decimal(15,9)").alias("longitude"),
-        _measure("elevation", "decimal(8,2)").alias("elevation"),
-        length_guard(F.trim(F.col("region")), 16, "region").alias("region"),
-    )
-
-
-def stg_pest(raw: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+    return typed_rows(raw, "location_raw")
+
+
+def stg_pest(raw: DataFrame) -> DataFrame:
     """Distinct (minute, finding, severity, pest type) rows with pest ids.
 
     The finding is extracted from the free-text note before misspellings
     are repaired.
     """
-    required = ["pest_type", "pest_description", "pest_severity"]
-    clean = _required(raw, required).select(
-        parse_minute_text(F.col("ts")).alias("ts"),
-        fix_spellings(extract_finding(F.col("pest_description")), PEST_DESCRIPTION_FIXES).alias("pest_description"),
-        fix_spellings(F.trim(F.col("pest_severity")), PEST_SEVERITY_FIXES).alias("pest_severity"),
-        fix_spellings(F.trim(F.col("pest_type")), PEST_TYPE_FIXES).alias("pest_type"),
-    ).distinct()
-    clean = clean.select(
-        "ts",
-        length_guard(F.col("pest_description"), 32, "pest_description").alias("pest_description"),
-        length_guard(F.col("pest_severity"), 8, "pest_severity").alias("pest_severity"),
-        length_guard(F.col("pest_type"), 16, "pest_type").alias("pest_type"))
-    out = _with_id(clean, ["pest_type", "pest_description", "pest_severity"], "pest_id", broadcast_limit)
+    clean = typed_rows(raw, "pest_raw")
+    out = add_rank_key(clean.distinct(), clean, ["pest_type", "pest_description", "pest_severity"], "pest_id")
     return out.select("ts", "pest_description", "pest_severity", "pest_type", "pest_id")
 
 
-def _with_id(df: DataFrame, cols: list[str], id_name: str, broadcast_limit: int | None) -> DataFrame:
-    kwargs = {} if broadcast_limit is None else {"broadcast_limit": broadcast_limit}
-    ranked, small = rank_dictionary(df, cols, id_name, **kwargs)
-    return attach_key(df, ranked, cols, id_name, small)
-
-
 # ---------------------------------------------------- intermediate and core
 
 def int_crop_pest(crop: DataFrame, pest: DataFrame) -> DataFrame:
@@ -327,4 +215,4 @@ def preview(df: DataFrame, n: int = 200, order: list[str] | None = None) -> Data
     ``n`` rows, so no full sort is needed.
     """
     order = order or df.columns
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)

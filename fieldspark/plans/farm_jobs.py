@@ -9,20 +9,23 @@ cluster's shared folder and return what was stored.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldspark.functions.text import strip_quotes
 from fieldspark.functions.time import parse_iso_leniently
 from fieldspark.operators.cleaning import fill_null_strings
+from fieldspark.operators.joins import missing_keys
 from fieldspark.operators.quality import (Rule, accepted_value_violations as _violations,
                                           quality_report, raise_on_errors)
 from fieldspark.plans import farm
+from fieldspark.plans.feeds import feed_check, rejected_rows
 from fieldspark.session import job_folder, new_run_id, qualified
 from fieldspark.sources.raw import FARM_FEEDS, read_feed
-from fieldspark.sources.tables import TableStore
+from fieldspark.sources.tables import TableStore, materialize_view, stored
 
 # Accepted category values of the star schema, exact and case-sensitive.
 CROP_TYPES = ("Barley", "Corn", "Cotton", "Potato", "Rice", "Soybean", "Sugarcane", "Tomato", "Wheat")
@@ -261,8 +264,71 @@ def farm_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accepted_value_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each value outside its accepted list in the star schema, with how
     many table rows hold it."""
-    tables = star_schema(stage_all(spark, tables_dir))
-    return _violations(tables, FARM_RULES)
+    irrigation = stored(stg_irrigation(spark, tables_dir))
+    return _violations({
+        "dim_crop": farm.dim_crop(stg_crop(spark, tables_dir)),
+        "dim_location": farm.dim_location(stg_location(spark, tables_dir), irrigation),
+        "fact_irrigation": farm.fact_irrigation(irrigation),
+        "dim_pest": stored(farm.dim_pest(stg_pest(spark, tables_dir))),
+        "dim_weather": farm.dim_weather(stg_weather(spark, tables_dir)),
+    }, FARM_RULES)
+
+
+# Keys by which facts refer to dimensions.
+FACT_LINKS = [
+    ("fact_yield", "dim_crop", ["crop_id"]), ("fact_yield", "dim_pest", ["pest_id"]),
+    ("fact_yield", "dim_date", ["ts"]), ("fact_irrigation", "dim_date", ["ts"]),
+    ("fact_irrigation", "dim_location", ["sensor_id", "location_id"]),
+    ("fact_sensor", "dim_date", ["ts"]), ("fact_sensor", "dim_weather", ["weather_id"]),
+]
+
+
+def farm_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per link of a fact to a dimension, the fact rows whose key is missing
+    from the dimension, on freshly built tables."""
+    store, run_id = build_warehouse(spark, tables_dir)
+    tables = stored_tables(store, run_id)
+    return reduce(DataFrame.unionByName, [
+        missing_keys(tables[fact], tables[dimension], keys).select(
+            F.lit(fact).alias("fact_table"), F.lit(dimension).alias("dimension_table"), "*")
+        for fact, dimension, keys in FACT_LINKS])
+
+
+# ------------------------------------------------------------ feed checks
+
+def farm_feed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the values of every feed that do not fit their declared types, and
+    store the rows that hold them as ``rejected_<feed>``; never fails on them."""
+    raw = load_feeds(spark, tables_dir)
+    warehouse_store(spark, tables_dir, "rejected").publish(
+        {f"rejected_{name}": rejected_rows(df, name) for name, df in raw.items()})
+    return reduce(DataFrame.unionByName, [feed_check(df, name) for name, df in raw.items()])
+
+
+# ------------------------------------------------------------- smoke build
+
+def preview_cells(df: DataFrame, model: str) -> DataFrame:
+    """A small table as one row per row and column, in column order."""
+    position = F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_last() for c in df.columns]))
+    return df.withColumn("_row", position).select(
+        F.lit(model).alias("model_name"), F.col("_row").alias("row_number"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                            for c in df.columns])).alias("c")).select("model_name", "row_number", "c.*")
+
+
+def farm_smoke_build(spark: SparkSession, tables_dir: str, n: int = 200) -> DataFrame:
+    """Build all models over the whole input and show the first ``n`` rows of each.
+
+    The previews of dimensions and facts are stored as tables, those of the
+    staging and intermediate models are published as views.
+    """
+    staged = {name: stored(df) for name, df in stage_all(spark, tables_dir).items()}
+    models = {**staged, "int_crop_pest": farm.int_crop_pest(staged["stg_crop"], staged["stg_pest"])}
+    views = {name: materialize_view(stored(farm.preview(df, n)), name) for name, df in models.items()}
+    store = warehouse_store(spark, tables_dir, "previews")
+    run_id = store.publish({name: farm.preview(df, n) for name, df in star_schema(staged).items()})
+    previews = {**views, **stored_tables(store, run_id)}
+    return reduce(DataFrame.unionByName, [preview_cells(df, name) for name, df in previews.items()])
 
 
 # ----------------------------------------------------------------- reports
@@ -273,10 +339,9 @@ def yield_by_crop_and_pest(spark: SparkSession, tables_dir: str) -> DataFrame:
     Sums are over fact rows as stored, so a yield matched to several
     findings counts once per finding.
     """
-    stg = stage_all(spark, tables_dir)
-    fact = farm.fact_yield(farm.int_crop_pest(stg["stg_crop"], stg["stg_pest"]))
-    crops = farm.dim_crop(stg["stg_crop"])
-    pests = farm.dim_pest(stg["stg_pest"])
+    crop, pest = stored(stg_crop(spark, tables_dir)), stored(stg_pest(spark, tables_dir))
+    fact = farm.fact_yield(farm.int_crop_pest(crop, pest))
+    crops, pests = farm.dim_crop(crop), farm.dim_pest(pest)
     joined = fact.join(crops, "crop_id").join(pests, "pest_id")
     return (joined.groupBy("crop_type", "growth_stage", "pest_type", "pest_severity")
                   .agg(F.sum("total_crop_yield").cast("decimal(30,2)").alias("total_yield"),
@@ -291,7 +356,7 @@ def irrigation_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     placements that have irrigation, found with a semi join instead of
     materialising the dimension's one-row-per-irrigation repeats.
     """
-    stg_irr = stg_irrigation(spark, tables_dir)
+    stg_irr = stored(stg_irrigation(spark, tables_dir))
     placements = (stg_location(spark, tables_dir)
                   .join(stg_irr.select("sensor_id", "location_id").distinct(),
                         ["sensor_id", "location_id"], "left_semi")
@@ -302,33 +367,47 @@ def irrigation_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.count(F.lit(1)).alias("events")))
 
 
-def _fact_sensor_frames(spark: SparkSession, tables_dir: str):
-    sensor = stg_sensor(spark, tables_dir)
-    weather = stg_weather(spark, tables_dir)
-    fact = farm.fact_sensor(sensor, weather, stg_soil(spark, tables_dir))
-    return sensor, weather, fact
+def _conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The field conditions fact with the name of its weather condition."""
+    weather = stored(stg_weather(spark, tables_dir))
+    fact = farm.fact_sensor(stg_sensor(spark, tables_dir), weather, stg_soil(spark, tables_dir))
+    return fact.join(farm.dim_weather(weather), "weather_id")
 
 
 def conditions_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average temperature and humidity per weather condition over the
     minutes of the field conditions fact."""
-    _, weather, fact = _fact_sensor_frames(spark, tables_dir)
-    joined = fact.join(farm.dim_weather(weather), "weather_id")
-    return (joined.groupBy("weather_condition")
-                  .agg(F.count(F.lit(1)).alias("minutes"),
-                       F.avg(F.col("avg_temperature").cast("double")).alias("mean_temperature"),
-                       F.avg(F.col("avg_humidity").cast("double")).alias("mean_humidity")))
+    return (_conditions(spark, tables_dir).groupBy("weather_condition")
+            .agg(F.count(F.lit(1)).alias("minutes"),
+                 F.avg(F.col("avg_temperature").cast("double")).alias("mean_temperature"),
+                 F.avg(F.col("avg_humidity").cast("double")).alias("mean_humidity")))
 
 
 def conditions_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average light and soil moisture per hour of day over the field
     conditions fact."""
-    sensor, _, fact = _fact_sensor_frames(spark, tables_dir)
-    joined = fact.join(farm.dim_date(sensor), "ts")
-    return (joined.groupBy("hour")
-                  .agg(F.count(F.lit(1)).alias("minutes"),
-                       F.avg(F.col("avg_light_intensity").cast("double")).alias("mean_light_intensity"),
-                       F.avg(F.col("avg_soil_moisture").cast("double")).alias("mean_soil_moisture")))
+    fact = farm.fact_sensor(stg_sensor(spark, tables_dir), stg_weather(spark, tables_dir),
+                            stg_soil(spark, tables_dir))
+    return (fact.groupBy(F.hour("ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("minutes"),
+                 F.avg(F.col("avg_light_intensity").cast("double")).alias("mean_light_intensity"),
+                 F.avg(F.col("avg_soil_moisture").cast("double")).alias("mean_soil_moisture")))
+
+
+def yield_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crop yields with the field conditions of the same minute, per crop type
+    and weather condition.
+
+    Yields are summed per minute and crop before the join, so each yield and
+    each minute's conditions count once.
+    """
+    yields = (stg_crop(spark, tables_dir).groupBy("ts", "crop_type")
+              .agg(F.sum("total_crop_yield").alias("crop_yield")))
+    means = [F.avg(F.col(f"avg_{m}").cast("double")).alias(f"mean_{m}")
+             for m in ("temperature", "humidity", "soil_moisture")]
+    return (yields.join(_conditions(spark, tables_dir), "ts").groupBy("crop_type", "weather_condition")
+            .agg(F.sum("crop_yield").cast("decimal(30,2)").alias("total_yield"),
+                 F.count(F.lit(1)).alias("minutes"), *means))
 
 
 def sensor_minutes_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,5 +460,3 @@ def feed_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def location_fill_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw placement feed with every NULL text replaced by ''."""
     return fill_null_strings(read_feed(spark, tables_dir, "location_raw"))
-
-

@@ -20,16 +20,16 @@ from fieldspark.operators.aggregates import monthly_distinct, value_counts, year
 from fieldspark.operators.cleaning import filter_year_range
 from fieldspark.operators.duplicates import duplicate_key_rows, duplicate_rows, most_frequent_key
 from fieldspark.operators.features import (BUSINESS_AGE_BINS, CREDIT_SCORE_BINS, PAYMENT_BINS,
-                                           REPUTATION_BINS, USER_AGE_BINS, bin_column, label_encode)
+                                           REPUTATION_BINS, USER_AGE_BINS, bin_column, code_book, label_encode)
 from fieldspark.operators.joins import semi_join_singletons
 from fieldspark.operators.profiling import (approx_count_distinct, count_distinct,
-                                            distinct_value_counts, narrowed_types, null_counts,
+                                            distinct_value_counts, downcast_types, narrowed_types, null_counts,
                                             profile_table)
 from fieldspark.plans import fraud
-from fieldspark.session import job_folder, new_run_id, shared_dir
+from fieldspark.session import job_folder, new_run_id
 from fieldspark.sources.csv import scan_csv, write_csv
-from fieldspark.sources.raw import TXN_SCHEMA, read_txn, table_path
-from fieldspark.sources.tables import TableStore
+from fieldspark.sources.raw import TXN_SCHEMA, read_exported_payments, read_txn, table_path
+from fieldspark.sources.tables import TableStore, materialize_table
 
 FIRST_YEAR, LAST_YEAR = 2021, 2023
 
@@ -52,6 +52,13 @@ def txn_narrowed_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return narrowed_types(_txns(spark, tables_dir))
 
 
+def txn_narrowed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payment table with every integer column but the row id in the
+    narrowest type that holds it, stored by full refresh."""
+    narrowed = downcast_types(_txns(spark, tables_dir), keep=("row_id",))
+    return materialize_table(narrowed, _payment_folder(spark, tables_dir), "txn_narrowed")
+
+
 def txn_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_rows(_txns(spark, tables_dir), "row_id")
 
@@ -146,6 +153,12 @@ def txn_label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_encode(txns, fraud.CATEGORICAL_COLUMNS)
 
 
+def txn_code_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which value each integer code of an encoded category stands for, and how
+    many payments hold it."""
+    return code_book(_txns(spark, tables_dir), fraud.CATEGORICAL_COLUMNS)
+
+
 def fraud_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.feature_table(_txns(spark, tables_dir))
 
@@ -171,6 +184,11 @@ def fraud_rate_by_credit_category(spark: SparkSession, tables_dir: str) -> DataF
 
 # ------------------------------------------------------------------ CSV I/O
 
+def new_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newly exported payments, parsed from their CSV records."""
+    return read_exported_payments(spark, tables_dir)
+
+
 def txn_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the payments as headed CSV into a fresh folder under the
     shared folder, then load the export with the declared schema."""
@@ -195,58 +213,59 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.md5("|".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
-def _model_store(spark: SparkSession, key: str) -> TableStore:
-    return TableStore(spark, job_folder(spark, "fraud-model", key))
-
-
-def _split_frames(spark: SparkSession, tables_dir: str):
-    table = fraud.feature_table(_txns(spark, tables_dir))
-    split = M.train_test_split(table)
-    train = split.where(F.col("split") == "train")
-    holdout_rows = M.holdout_flag()
-    return table, split, train.where(~holdout_rows), train.where(holdout_rows)
+def _payment_folder(spark: SparkSession, tables_dir: str, *settings) -> str:
+    """The folder for what is derived from one state of the payment table with
+    the given settings."""
+    parts = [input_fingerprint(spark, table_path(tables_dir, "txn_raw")), *map(str, settings)]
+    return job_folder(spark, "payments", hashlib.md5("|".join(parts).encode()).hexdigest()[:16])
 
 
-def trained_model(spark: SparkSession, tables_dir: str,
-                  params: M.BoostParams = M.BoostParams()) -> M.EarlyStoppedModel:
-    """The early-stopped fraud model for this input, trained on first use
-    and stored; later calls (in this or another process) reuse it."""
-    key = hashlib.md5(f"{input_fingerprint(spark, table_path(tables_dir, 'txn_raw'))}|{params}"
-                      .encode()).hexdigest()[:16]
-    if key in _MODELS:
-        return _MODELS[key]
-    store = _model_store(spark, key)
+def study_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table with the split and the payment time, built on first
+    use and stored; training, scoring and counting all read it."""
+    store = TableStore(spark, _payment_folder(spark, tables_dir, fraud.feature_columns()))
     try:
-        meta = store.read("meta").first()
+        return store.read("features")
+    except FileNotFoundError:
+        features = fraud.feature_table(_txns(spark, tables_dir), extra=("paid_at",))
+        return store.read("features", store.publish({"features": M.train_test_split(features)}))
+
+
+def trained_model(spark: SparkSession, tables_dir: str, params: M.BoostParams = M.BoostParams(),
+                  cutoff: str | None = None) -> M.EarlyStoppedModel:
+    """The early-stopped fraud model for this input, trained on first use and
+    stored; later calls (in this or another process) reuse it.
+
+    It is fitted on the training split, or with ``cutoff`` on all payments
+    before that time; in both cases the holdout rows only choose the round.
+    """
+    folder = _payment_folder(spark, tables_dir, fraud.feature_columns(), params, cutoff)
+    if folder in _MODELS:
+        return _MODELS[folder]
+    store = TableStore(spark, folder)
+    try:
+        meta = store.read("model").first()
         model = M.EarlyStoppedModel(
             M.GBTClassificationModel.load(meta.model_path), meta.chosen_round,
             json.loads(meta.accuracy), json.loads(meta.features), json.loads(meta.fills))
-    except Exception:
-        model = _train(spark, tables_dir, params, store)
-    _MODELS[key] = model
+    except FileNotFoundError:
+        known = F.col("split") == "train" if cutoff is None else F.col("paid_at") < F.lit(cutoff).cast("timestamp_ntz")
+        model = _train(study_table(spark, tables_dir).where(known), params, store)
+    _MODELS[folder] = model
     return model
 
 
-def _train(spark: SparkSession, tables_dir: str, params: M.BoostParams, store: TableStore) -> M.EarlyStoppedModel:
-    table, split, _, _ = _split_frames(spark, tables_dir)
-    features = fraud.model_features(table)
-    # Boosting makes many passes; checkpoint the split feature table into the
-    # shared folder once so they neither recompute its windows and joins nor
-    # depend on a long lineage when an executor is lost.
-    shared_dir(spark)
-    split = split.checkpoint(eager=True)
-    train = split.where(F.col("split") == "train")
-    holdout_rows = M.holdout_flag()
-    fit_rows, holdout = train.where(~holdout_rows), train.where(holdout_rows)
+def _train(rows: DataFrame, params: M.BoostParams, store: TableStore) -> M.EarlyStoppedModel:
+    holdout = M.holdout_flag()
     run_id = new_run_id()
     model_dir = os.path.join(store.root, "models", run_id)
-    model = M.train_with_early_stopping(fit_rows, holdout, features, "fraudulent_flag", params, model_dir)
-    meta = spark.createDataFrame([(os.path.join(model_dir, "chosen"), model.chosen_round,
-                                   json.dumps(model.accuracy), json.dumps(model.features),
-                                   json.dumps(model.fills))],
-                                 "model_path string, chosen_round int, accuracy string, "
-                                 "features string, fills string")
-    store.publish({"meta": meta}, run_id)
+    model = M.train_with_early_stopping(rows.where(~holdout), rows.where(holdout), fraud.model_features(),
+                                        "fraudulent_flag", params, model_dir)
+    meta = store.spark.createDataFrame(
+        [(os.path.join(model_dir, "chosen"), model.chosen_round, json.dumps(model.accuracy),
+          json.dumps(model.features), json.dumps(model.fills))],
+        "model_path string, chosen_round int, accuracy string, features string, fills string")
+    store.publish({"model": meta}, run_id)
     return model
 
 
@@ -259,22 +278,33 @@ def fraud_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(M.feature_importances(model), "feature string, importance double")
 
 
-def _test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, split, _, _ = _split_frames(spark, tables_dir)
-    return split.where(F.col("split") == "test")
+def fraud_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the test rows and store the predictions as a table."""
+    test = study_table(spark, tables_dir).where(F.col("split") == "test")
+    return materialize_table(M.predict(trained_model(spark, tables_dir), test),
+                             _payment_folder(spark, tables_dir), "predictions")
 
 
-def _predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = trained_model(spark, tables_dir)
-    return M.predict(model, _test_rows(spark, tables_dir))
+def score_payments(payments: DataFrame, codes: DataFrame, model: M.EarlyStoppedModel, id_col: str) -> DataFrame:
+    """Fraud scores of payments that the model was not fitted on, their
+    categories encoded by the code book of those that it was."""
+    return M.predict(model, fraud.feature_table(payments, codes, id_col), id_col)
 
 
-def fraud_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the test rows and store the predictions as a table."""
-    store = TableStore(spark, job_folder(spark, "fraud-predictions",
-                                         input_fingerprint(spark, table_path(tables_dir, "txn_raw"))))
-    run_id = store.publish({"fraud_predict": _predictions(spark, tables_dir)})
-    return store.read("fraud_predict", run_id)
+def fraud_score_new_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score newly exported payments with the stored model and store the scores."""
+    scores = score_payments(new_payments(spark, tables_dir), txn_code_book(spark, tables_dir),
+                            trained_model(spark, tables_dir), "record_no")
+    return materialize_table(scores, _payment_folder(spark, tables_dir), "new_payment_scores")
+
+
+def fraud_backtest_monthly(spark: SparkSession, tables_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Fit the classifier on payments before ``cutoff`` and report per month how
+    well it tells frauds apart among the later ones."""
+    later = study_table(spark, tables_dir).where(F.col("paid_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    scores = M.predict(trained_model(spark, tables_dir, cutoff=cutoff), later)
+    scored = scores.join(later.select("row_id", "year", "month", "fraudulent_flag"), "row_id")
+    return M.grouped_auc(scored, ["year", "month"], "row_id", "fraudulent_flag", "fraud_probability")
 
 
 def _labelled_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,7 +322,7 @@ def fraud_classification_report(spark: SparkSession, tables_dir: str) -> DataFra
 
 def fraud_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole study: audits, feature table, split, early-stopped model,
-    test predictions and report, each written to the study's store.
+    test predictions and report, each stored.
     Returns the split sizes, the chosen round and the test accuracy."""
     txns = _txns(spark, tables_dir)
     store = TableStore(spark, job_folder(spark, "fraud-study", new_run_id()))
@@ -302,16 +332,14 @@ def fraud_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         "duplicate_rows": duplicate_rows(txns, "row_id"),
         "distinct_counts": count_distinct(txns, {"transaction_ids": "transaction_id", "users": "user_id"}),
     }
-    table, split, _, _ = _split_frames(spark, tables_dir)
+    store.publish(audits)
+    table = study_table(spark, tables_dir)
     model = trained_model(spark, tables_dir)
-    labels = txns.select("row_id", "fraudulent_flag")
-    predictions = M.predict(model, split.where(F.col("split") == "test"))
-    run_id = store.publish({**audits, "feature_table": table, "split": split.select("row_id", "split"),
-                            "predictions": predictions})
-    scored = store.read("predictions", run_id).join(labels, "row_id")
+    run_id = store.publish({"predictions": M.predict(model, table.where(F.col("split") == "test"))})
+    scored = store.read("predictions", run_id).join(txns.select("row_id", "fraudulent_flag"), "row_id")
     store.publish({"classification_report": M.classification_report(scored, "fraudulent_flag", "prediction")})
-    sizes = store.read("split", run_id).agg(F.count_if(F.col("split") == "train").alias("train_rows"),
-                                            F.count_if(F.col("split") == "test").alias("test_rows")).first()
+    sizes = table.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
+                      F.count_if(F.col("split") == "test").alias("test_rows")).first()
     acc = M.accuracy(scored, "fraudulent_flag", "prediction").first()
     return spark.createDataFrame(
         [(sizes.train_rows, sizes.test_rows, model.chosen_round, acc.accuracy)],

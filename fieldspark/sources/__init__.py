@@ -2,12 +2,11 @@
 
 from fieldspark.sources.raw import (FARM_FEEDS, TXN_SCHEMA, feed_schema,
                                     read_feed, read_txn, scan_raw_source)
-from fieldspark.sources.tables import (materialize_table, materialize_view,
-                                       read_committed, TableStore)
+from fieldspark.sources.tables import TableStore, materialize_table, materialize_view
 from fieldspark.sources.csv import write_csv, scan_csv
 
 __all__ = [
     "FARM_FEEDS", "TXN_SCHEMA", "feed_schema", "read_feed", "read_txn",
     "scan_raw_source", "materialize_table", "materialize_view",
-    "read_committed", "TableStore", "write_csv", "scan_csv",
+    "TableStore", "write_csv", "scan_csv",
 ]

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fieldspark.sources.csv import parse_csv_records
+
 # Column names of the seven raw farm feeds, in stored order.
 FARM_FEEDS: dict[str, list[str]] = {
     "sensor_raw": ["sensor_id", "ts", "temperature", "humidity", "soil_moisture",
@@ -81,6 +83,12 @@ def read_txn(spark: SparkSession, base_dir: str, name: str = "txn_raw") -> DataF
     return spark.read.schema(TXN_SCHEMA).parquet(table_path(base_dir, name))
 
 
+def read_exported_payments(spark: SparkSession, base_dir: str, name: str = "txn_export_raw") -> DataFrame:
+    """Read newly exported payments: a record number and one CSV record a row."""
+    lines = spark.read.schema("record_no bigint, line string").parquet(table_path(base_dir, name))
+    return parse_csv_records(lines, "line", T.StructType(TXN_SCHEMA.fields[1:]))
+
+
 def scan_raw_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read any raw source by name: a farm feed or the payment table."""
     if name in FARM_FEEDS:

@@ -16,11 +16,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldspark.session import new_run_id
+from fieldspark.session import job_folder, new_run_id
 
 _COMMITS = "_commits"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to a fresh folder below the shared folder
+    and read it back.
+
+    Later steps then neither repeat its work nor depend on its lineage when an
+    executor is lost, and Spark knows its size in bytes when it plans joins.
+    """
+    path = job_folder(df.sparkSession, "intermediate", new_run_id())
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """A folder of tables replaced whole by each committed run."""
 
@@ -53,7 +71,9 @@ class TableStore:
         return run_id
 
     def latest_run(self, name: str) -> str:
-        """Newest committed run that holds the table."""
+        """Newest committed run that holds the table; FileNotFoundError without one."""
+        if not path_exists(self.spark, os.path.join(self.root, _COMMITS)):
+            raise FileNotFoundError(f"no committed run in {self.root}")
         commits = self.spark.read.schema("run_id string, tables array<string>").json(
             os.path.join(self.root, _COMMITS, "run=*"))
         row = (commits.where(F.array_contains("tables", name))
@@ -79,8 +99,3 @@ def materialize_table(df: DataFrame, root: str, name: str) -> DataFrame:
     store = TableStore(df.sparkSession, root)
     run_id = store.publish({name: df})
     return store.read(name, run_id)
-
-
-def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the newest committed version of a stored table."""
-    return TableStore(spark, root).read(name)

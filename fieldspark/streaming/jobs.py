@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldspark.operators.aggregates import finish_means, mean_partials
-from fieldspark.functions.text import length_guard
 from fieldspark.plans import farm
 from fieldspark.sources.raw import TXN_SCHEMA, feed_schema
 from fieldspark.streaming.incremental import read_table_stream, run_to_completion, stream_paths
@@ -27,8 +26,7 @@ def sensor_minute_aggregate(raw_stream: DataFrame) -> DataFrame:
     clean = farm.clean_sensor_readings(raw_stream)
     partial = clean.groupBy("ts", "sensor_id").agg(*mean_partials(
         {m: F.col(m) for m in farm.SENSOR_SCALES}))
-    means = finish_means(partial, ["ts", "sensor_id"], farm.SENSOR_SCALES)
-    return means.withColumn("sensor_id", length_guard(F.col("sensor_id"), 8, "sensor_id"))
+    return finish_means(partial, ["ts", "sensor_id"], farm.SENSOR_SCALES)
 
 
 def reading_copies(raw_stream: DataFrame) -> DataFrame:

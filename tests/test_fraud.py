@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldspark.functions.time import parse_iso_leniently
-from fieldspark.operators.duplicates import duplicate_rows, label_duplicates
-from fieldspark.operators.features import CREDIT_SCORE_BINS, REPUTATION_BINS, bin_column, label_encode, one_hot_encode
-from fieldspark.operators.model import classification_report, train_test_split
-from fieldspark.operators.profiling import narrowed_types
+from fieldspark.operators.duplicates import duplicate_rows
+from fieldspark.operators.features import CREDIT_SCORE_BINS, REPUTATION_BINS, bin_column, code_book, label_encode, one_hot_encode
+from fieldspark.operators.model import classification_report, grouped_auc, train_test_split
+from fieldspark.operators.profiling import downcast_types, narrowed_types
 from fieldspark.plans import fraud
-from fieldspark.sources.csv import scan_csv, write_csv
+from fieldspark.sources.csv import parse_csv_records, scan_csv, write_csv
 from fieldspark.sources.raw import TXN_SCHEMA
 
 
@@ -22,26 +24,27 @@ def test_narrowing_uses_strict_bounds(spark):
     assert got == {"a": "tinyint", "b": "smallint"}
 
 
-def _labelled(spark, rows, hot_key_rows):
+def _labelled(spark, rows):
     df = spark.createDataFrame(rows, "row_id bigint, transaction_id bigint, transaction_date_and_time string")
-    ts = F.to_timestamp_ntz("transaction_date_and_time", F.lit("yyyy-MM-dd HH:mm:ss"))
-    out = label_duplicates(df.withColumn("_ts", ts), "transaction_id",
-                           [F.col("_ts").asc_nulls_last(), F.col("row_id").asc()], hot_key_rows=hot_key_rows)
-    return {r.row_id: r.dup_label for r in out.collect()}
+    return {r.row_id: r.dup_label for r in fraud.duplicate_labels(df).collect()}
 
 
 def test_duplicate_labels_in_time_order(spark):
     rows = [(1, 7, "2023-01-02 00:00:00"), (2, 7, "2023-01-01 00:00:00"), (3, 8, "2023-01-01 00:00:00"),
             (4, None, None), (5, None, "2023-01-01 00:00:00"), (6, 7, None), (7, 7, "2023-01-01 00:00:00")]
-    expected = {2: "1Dup", 7: "2Dup", 1: "3Dup", 6: "4Dup", 3: "NonDup", 4: "1Dup", 5: "1Dup"}
-    assert _labelled(spark, rows, hot_key_rows=1_000) == expected
-    # The same labels when key 7 is treated as hot and numbered by a distributed sort.
-    assert _labelled(spark, rows, hot_key_rows=2) == expected
+    assert _labelled(spark, rows) == {2: "1Dup", 7: "2Dup", 1: "3Dup", 6: "4Dup", 3: "NonDup", 4: "1Dup", 5: "1Dup"}
 
 
-def test_hot_key_numbering_matches_window_on_many_rows(spark):
+def test_hot_id_is_numbered_without_gaps(spark):
     rows = [(i, 1 if i % 3 else i, f"2023-01-{1 + i % 28:02d} 00:00:00") for i in range(300)]
-    assert _labelled(spark, rows, hot_key_rows=10) == _labelled(spark, rows, hot_key_rows=10_000)
+    shared = sorted((t, i) for i, key, t in rows if key == 1)
+    expected = {i: f"{k}Dup" for k, (_, i) in enumerate(shared, start=1)}
+    assert _labelled(spark, rows) == {i: expected.get(i, "NonDup") for i, _, _ in rows}
+
+
+def test_unreadable_payment_time_fails_even_where_the_id_is_unique(spark):
+    with pytest.raises(Exception, match="is no time"):
+        _labelled(spark, [(1, 7, "yesterday")])
 
 
 def test_bins_exclude_top_edge(spark):
@@ -143,3 +146,50 @@ def test_lenient_times_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["2023-03-12 02:30:00", None, None, None]
+
+
+def test_codes_of_a_fitted_book_serve_new_values(spark):
+    known = spark.createDataFrame([("b",), ("a",), (None,), ("b",)], "c string")
+    book = code_book(known, ["c"])
+    assert {(r.value, r.code, r["rows"]) for r in book.collect()} == {("a", 0, 1), ("b", 1, 2), (None, 2, 1)}
+    new = spark.createDataFrame([(1, "b"), (2, "z"), (3, None)], "row_id int, c string")
+    assert {r.row_id: r.c_encoded for r in label_encode(new, ["c"], book).collect()} == {1: 1, 2: 2, 3: 2}
+
+
+def test_narrowed_table_keeps_values_and_the_row_id_type(spark):
+    df = spark.createDataFrame([(1, 5, 1.5), (2, None, 2.5), (3, 300, None)], "row_id bigint, n bigint, d double")
+    out = downcast_types(df, keep=("row_id",))
+    assert out.dtypes == [("row_id", "bigint"), ("n", "smallint"), ("d", "double")]
+    assert sorted(out.collect()) == sorted(df.collect())
+
+
+RECORD_SCHEMA = T.StructType([T.StructField("n", T.LongType()), T.StructField("d", T.DoubleType()),
+                              T.StructField("s", T.StringType())])
+
+
+def test_csv_records_with_missing_tokens_and_odd_text(spark):
+    """The records are made up: tokens in all columns, quotes, commas, line breaks and padding."""
+    lines = ['34.0,1e3,none', '"NA",-1.#IND,"NA "', 'null,<NA>,"say ""hi"", then\nleave\\"', '"7",.5,""', '8,2, x ']
+    df = spark.createDataFrame(list(enumerate(lines)), "record_no bigint, line string")
+    got = {r.record_no: tuple(r)[1:] for r in parse_csv_records(df, "line", RECORD_SCHEMA).collect()}
+    assert got == {0: (34, 1000.0, "none"), 1: (None, None, "NA "), 2: (None, None, 'say "hi", then\nleave\\'),
+                   3: (7, 0.5, None), 4: (8, 2.0, " x ")}
+
+
+@pytest.mark.parametrize("line", ["1.5,1,x", "x,1,x", "1,1 2,x", "99999999999999999999,1,x"])
+def test_csv_record_with_a_bad_number_fails(spark, line):
+    df = spark.createDataFrame([(1, line)], "record_no bigint, line string")
+    with pytest.raises(Exception):
+        parse_csv_records(df, "line", RECORD_SCHEMA).select("s").collect()
+
+
+def test_auc_matches_all_pairs(spark):
+    rows = [(i, i % 2, (i * 7) % 5 / 5, int(i % 3 == 0)) for i in range(40)] + [(99, 5, 0.5, 1)]
+    df = spark.createDataFrame(rows, "row_id int, month int, p double, y int")
+    got = {r.month: r for r in grouped_auc(df, ["month"], "row_id", "y", "p").collect()}
+    for month in (0, 1):
+        pos = [p for _, m, p, y in rows if m == month and y]
+        neg = [p for _, m, p, y in rows if m == month and not y]
+        wins = sum((a > b) + (a == b) / 2 for a in pos for b in neg)
+        assert math.isclose(got[month].auc, wins / len(pos) / len(neg)) and got[month].frauds == len(pos)
+    assert got[5].auc is None and got[5]["rows"] == 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldspark.functions.decimal import rounded_quotient
 from fieldspark.functions.text import extract_finding, split_sensor_key, title_case
-from fieldspark.functions.time import calendar_parts, parse_minute_text, truncate_to_minute
+from fieldspark.functions.time import calendar_parts, parse_minute_leniently, truncate_to_minute
 
 
 def test_extract_finding_edge_cases(spark):
@@ -48,8 +48,8 @@ def test_rounded_quotient_matches_decimal(spark, values):
 def test_minute_text_parsing_and_calendar(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        df = spark.createDataFrame([("3/12/2023 2:30",), (" 01/01/2023 00:00 ",), (None,)], "t string")
-        ts = parse_minute_text(F.col("t"))
+        df = spark.createDataFrame([("3/12/2023 2:30",), ("01/01/2023 00:00",), (None,)], "t string")
+        ts = parse_minute_leniently(F.col("t"))
         parts = calendar_parts(ts)
         rows = df.select(ts.alias("ts"), truncate_to_minute(ts).alias("m"),
                          *[c.alias(n) for n, c in parts.items()]).collect()

@@ -12,6 +12,7 @@ from fieldspark.plans import farm
 from fieldspark.sources.raw import feed_schema
 from fieldspark.streaming.incremental import read_table_stream, run_to_completion, stream_paths
 from fieldspark.streaming.jobs import reading_copies, sensor_minute_aggregate
+from fieldspark.sources.tables import TableStore
 from helpers import assert_same_rows
 
 T0 = dt.datetime(2023, 1, 1, 0, 0)
@@ -60,6 +61,8 @@ def test_minute_stream_resumes_and_matches_batch(spark, scratch):
     batch = farm.stg_sensor(spark.read.schema(feed_schema("sensor_raw")).parquet(
         *[os.path.join(parts, os.path.basename(f)) for f in files]))
     assert_same_rows(final, batch)
+    stored = TableStore(spark, paths.table).read("current")
+    assert stored.count() == stored.select("ts", "sensor_id").distinct().count() == final.count()
     s1 = [r for r in final.collect() if r.sensor_id == "S1" and r.ts == T0][0]
     assert str(s1.avg_temperature) == "10.066667"
 
