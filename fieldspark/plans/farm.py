@@ -1,10 +1,8 @@
 """Farm sensor warehouse: staging, intermediate, dimensions and facts.
 
-Each staging function takes a raw feed (all-text columns) and returns the
-cleaned, typed and aggregated frame.  The usual order is: drop NULLs,
-drop ``'NA'``, clean text, repair known misspellings, parse and cast,
-aggregate per minute, attach the data-dependent id.  Casts are strict:
-bad numbers, bad times, overflows and over-long text fail the job.
+Each staging function takes a raw feed (all-text columns), cleans and types
+its rows as :mod:`~fieldspark.plans.feeds` declares, aggregates them per minute
+and attaches the data-dependent id.
 
 Ids depend on the data (a new category renumbers later ones), so
 dimensions and facts must be built from the same staging frames.

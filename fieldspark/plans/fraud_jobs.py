@@ -1,9 +1,9 @@
 """Runnable payment fraud jobs.
 
 Every job takes a session and the folder holding ``txn_raw.parquet`` and
-returns a DataFrame.  The boosted-tree model is trained once per input
-(identified by its files' sizes and modification times) and stored under
-the shared folder; the scoring and metric jobs reuse it.
+returns a DataFrame.  The feature table and the boosted-tree model are built
+once per input (identified by its files' sizes and modification times) and
+stored under the shared folder; the scoring and metric jobs reuse them.
 """
 
 from __future__ import annotations
