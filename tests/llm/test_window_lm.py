@@ -45,3 +45,14 @@ def test_ordered_text_scores_above_shuffled(spark):
     assert (got[901].n_words, got[901].log_likelihood, got[902].log_likelihood) == (0, 0, 0)
     assert got[None].log_likelihood == got[0].log_likelihood
     assert lm.score_documents(docs.where("doc_id < 0")).count() == 0
+
+
+def test_each_rare_word_has_its_own_probability(spark, monkeypatch):
+    """Words made up for the test: 'zaab' and 'zbab' have one class, but not one frequency."""
+    common = " ".join(f"w{i}x" for i in range(lm.FREQUENT))
+    rows = [(i, common) for i in range(20)] + [(100 + i, "w1x zaab w2x") for i in range(8)] + [(200, "w1x zbab w2x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for share in (lm.COMMON_SHARE, 0.9):  # looked up in the tasks, and joined
+        monkeypatch.setattr(lm, "COMMON_SHARE", share)
+        got = {r.doc_id: r.log_likelihood for r in lm.score_documents(docs).collect()}
+        assert len(got) == len(rows) and abs(got[100] - got[200] - np.log(8)) < 1e-3
