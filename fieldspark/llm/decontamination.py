@@ -4,9 +4,11 @@ Texts are reduced to templates: numbers, names and units of measure become
 typed placeholders, other words lose their case, marks vanish.  Every window of
 ``WINDOW`` template words is hashed, and the documents' windows are joined with
 the benchmark's by hash.  Windows that keep the same distance to the item form
-one aligned copy.  A copy counts when it covers ``MIN_COVERAGE`` of the item's
-windows and its slots are consistent: each name, number or unit of the item has
-one counterpart in the document throughout, and no two share theirs.
+one aligned piece, and an inserted or missing word starts the next.  A piece counts
+when its slots are consistent: each name, number or unit of the item has one
+counterpart in the document throughout, and no two share theirs.  A document holds
+a copy when its pieces together cover ``MIN_COVERAGE`` of the item's windows, or
+when one has ``MIN_RUN`` windows in a row, however long the item is.
 
 Names are capitalised words within a sentence, and common given names.
 
@@ -28,6 +30,7 @@ from fieldspark.llm.storage import stored, table
 WINDOW = 8
 MIN_WORDS = 5
 MIN_COVERAGE = 0.3
+MIN_RUN = 6  # thirteen words
 
 #: Units of measure and currencies.
 UNITS = ("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles metre metres meter meters kilometre "
@@ -83,24 +86,28 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, coverage, n_changed) for every document that holds a copy
-    of a benchmark item; ``n_changed`` counts the slots with another value."""
+    of a benchmark item; ``n_changed`` counts the item's values that have another one there."""
     items = stored(_item_windows(benchmark), "items")
     sizes = [r["size"] for r in items.select("size").distinct().collect()] or [WINDOW]  # at most four
     hashes = stored(items.select("hash").distinct(), "hashes")  # Spark broadcasts it if it is small enough
     found = (docs.where("doc_id is not null").select("doc_id", F.explode(_windows(F.col("text").cast("string"), sizes)).alias("w"))
              .select("doc_id", "w.hash", "w.place", "w.slots").join(hashes, "hash", "left_semi").join(items, "hash"))
     pairs = F.arrays_zip(F.split("item_slots", r"\|").alias("item"), F.split("slots", r"\|").alias("doc"))
-    copies = found.groupBy("doc_id", "item_id", "n", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.size(F.collect_set("item_place")).alias("covered"),  # sets bounded by the item's own length
+    pieces = found.groupBy("doc_id", "item_id", "n", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+        F.array_sort(F.collect_set("item_place")).alias("places"),  # sets bounded by the item's own length
         F.array_distinct(F.flatten(F.collect_set(F.filter(pairs, lambda p: p["item"] != "")))).alias("slots"))
 
     def different(name: str) -> Column:
         return F.size(F.array_distinct(F.transform("slots", lambda p: p[name])))
 
     consistent = (different("item") == F.size("slots")) & (different("doc") == F.size("slots"))
-    return (copies.where(consistent & (F.col("covered") >= MIN_COVERAGE * F.col("n"))).groupBy("doc_id", "item_id").agg(
-        F.max(F.col("covered") / F.col("n")).alias("coverage"),
-        F.max(F.size(F.filter("slots", lambda p: p["item"] != p["doc"]))).cast("long").alias("n_changed")))
+    run = F.size(F.filter("places", lambda p, i: F.get("places", i + (MIN_RUN - 1)) == p + (MIN_RUN - 1))) > 0
+    changed = F.transform(F.filter("slots", lambda p: p["item"] != p["doc"]), lambda p: p["item"])
+    copies = pieces.where(consistent).groupBy("doc_id", "item_id", "n").agg(
+        (F.size(F.array_distinct(F.flatten(F.collect_set("places")))) / F.col("n")).alias("coverage"),
+        F.max(run).alias("run"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(changed)))).cast("long").alias("n_changed"))
+    return copies.where(F.col("run") | (F.col("coverage") >= MIN_COVERAGE)).select("doc_id", "item_id", "coverage", "n_changed")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -33,3 +33,17 @@ def test_verbatim_copies_are_all_found(spark, sf001):
     docs = {r.doc_id: r.text or "" for r in table(spark, sf001, "documents").collect()}
     want = {(d, i) for d, t in docs.items() for i, item in texts.items() if item in t}
     assert want and {(r.doc_id, r.item_id) for r in benchmark_leaks(spark, sf001).collect()} == want
+
+
+def found(spark, items, docs):
+    """(document, item) of all copies, by their places in the lists."""
+    return {(r.doc_id, r.item_id) for r in leaks(spark.createDataFrame([*enumerate(docs)], "doc_id long, text string"),
+                                                 spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()}
+
+
+def test_inserted_words_and_long_quotes(spark):
+    """Words made up for the test."""
+    short, long = [f"a{i}" for i in range(36)], [f"b{i}" for i in range(1000)]
+    docs = [" ".join([*short[:12], "new", *short[12:24], "new", *short[24:]]), " ".join(["so", *long[500:522], "so"]),
+            " ".join([*short[:12], "new", *long[:12]])]
+    assert found(spark, [" ".join(short), " ".join(long)], docs) == {(0, 0), (1, 1)}
