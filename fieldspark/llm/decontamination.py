@@ -10,7 +10,9 @@ counterpart in the document throughout, and no two share theirs.  A document hol
 a copy when its pieces together cover ``MIN_COVERAGE`` of the item's windows, or
 when one has ``MIN_RUN`` windows in a row, however long the item is.
 
-Names are capitalised words within a sentence, and common given names.
+Names are capitalised words within a sentence, and common given names.  The first
+word of an item looks like a name where the item is quoted after a comma or colon,
+so its first window is looked for in both forms.
 
 Defined results: null and empty texts hold nothing; items shorter than a window
 are matched as a whole, those under ``MIN_WORDS`` words are too short to tell a
@@ -69,19 +71,25 @@ def _windows(text: Column, sizes: list[int]) -> Column:
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """(item_id, hash, item_place, item_slots, size, n) of all benchmark windows."""
+    """(item_id, hash, item_place, item_slots, first, size, n) of all benchmark windows;
+    ``first`` is the first word where it was taken for a name, which must be the same in a copy."""
     texts = benchmark.where("item_id is not null").select("item_id", F.col("text").cast("string").alias("text"))
 
     def sized(size: int) -> Column:
         return F.transform(_windows(F.col("text"), [size]), lambda w: w.withField("size", F.lit(size)))
 
-    found = texts.select("item_id", F.explode(F.concat(*map(sized, range(MIN_WORDS, WINDOW + 1)))).alias("w")
-                         ).select("item_id", "w.*")
+    def all_windows(texts: DataFrame) -> DataFrame:
+        return texts.select("item_id", F.explode(F.concat(*map(sized, range(MIN_WORDS, WINDOW + 1)))).alias("w")
+                            ).select("item_id", "w.*")
+
+    quoted = texts.withColumn("text", F.regexp_replace("text", r"^([^\p{L}\p{N}]*+)(?=\p{Lu}\p{Ll})", f"$1{_NAME}"))
+    first = all_windows(quoted).where("place = 1").withColumn("first", F.substring_index("slots", "|", 1)).where("first != ''")
+    found = all_windows(texts).withColumn("first", F.lit(None).cast("string")).unionByName(first)
     longest = found.groupBy("item_id").agg(F.max("size").alias("size"))
     found = found.join(longest, ["item_id", "size"])  # shorter windows only where the item has no full one
     n = found.groupBy("item_id").agg(F.count_distinct("place").alias("n"))
     return found.join(n, "item_id").select("item_id", "hash", F.col("place").alias("item_place"),
-                                           F.col("slots").alias("item_slots"), "size", "n").distinct()
+                                           F.col("slots").alias("item_slots"), "first", "size", "n").distinct()
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -91,7 +99,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = [r["size"] for r in items.select("size").distinct().collect()] or [WINDOW]  # at most four
     hashes = stored(items.select("hash").distinct(), "hashes")  # Spark broadcasts it if it is small enough
     found = (docs.where("doc_id is not null").select("doc_id", F.explode(_windows(F.col("text").cast("string"), sizes)).alias("w"))
-             .select("doc_id", "w.hash", "w.place", "w.slots").join(hashes, "hash", "left_semi").join(items, "hash"))
+             .select("doc_id", "w.hash", "w.place", "w.slots").join(hashes, "hash", "left_semi").join(items, "hash")
+             .where(F.col("first").isNull() | (F.substring_index("slots", "|", 1) == F.col("first"))))
     pairs = F.arrays_zip(F.split("item_slots", r"\|").alias("item"), F.split("slots", r"\|").alias("doc"))
     pieces = found.groupBy("doc_id", "item_id", "n", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.array_sort(F.collect_set("item_place")).alias("places"),  # sets bounded by the item's own length

@@ -47,3 +47,9 @@ def test_inserted_words_and_long_quotes(spark):
     docs = [" ".join([*short[:12], "new", *short[12:24], "new", *short[24:]]), " ".join(["so", *long[500:522], "so"]),
             " ".join([*short[:12], "new", *long[:12]])]
     assert found(spark, [" ".join(short), " ".join(long)], docs) == {(0, 0), (1, 1)}
+
+
+def test_capitalised_quotes(spark):
+    """Sentences made up for the test."""
+    docs = ["They ask: Which colour has the sky?", "Which colour has the sky?", "They say: That colour has the sky."]
+    assert found(spark, ["Which colour has the sky?"], docs) == {(0, 0), (1, 0)}
