@@ -6,8 +6,8 @@ typed placeholders, other words lose their case, marks vanish.  Every window of
 the benchmark's by hash.  Windows that keep the same distance to the item form
 one aligned piece, and an inserted or missing word starts the next.  A piece counts
 when its slots are consistent: each name, number or unit of the item has one
-counterpart in the document throughout, and no two share theirs.  A document holds
-a copy when its pieces together cover ``MIN_COVERAGE`` of the item's windows, or
+counterpart in the document throughout, and no two names or units share theirs.  Of
+other pieces, the windows with the item's own values count.  A document holds a copy when its pieces together cover ``MIN_COVERAGE`` of the item's windows, or
 when one has ``MIN_RUN`` windows in a row, however long the item is.
 
 Names are capitalised words within a sentence, and common given names.  The first
@@ -101,18 +101,22 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = (docs.where("doc_id is not null").select("doc_id", F.explode(_windows(F.col("text").cast("string"), sizes)).alias("w"))
              .select("doc_id", "w.hash", "w.place", "w.slots").join(hashes, "hash", "left_semi").join(items, "hash")
              .where(F.col("first").isNull() | (F.substring_index("slots", "|", 1) == F.col("first"))))
+    same = F.when(F.col("slots") == F.col("item_slots"), F.col("item_place"))
     pairs = F.arrays_zip(F.split("item_slots", r"\|").alias("item"), F.split("slots", r"\|").alias("doc"))
     pieces = found.groupBy("doc_id", "item_id", "n", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.array_sort(F.collect_set("item_place")).alias("places"),  # sets bounded by the item's own length
+        F.array_sort(F.collect_set(same)).alias("same"),
         F.array_distinct(F.flatten(F.collect_set(F.filter(pairs, lambda p: p["item"] != "")))).alias("slots"))
 
-    def different(name: str) -> Column:
-        return F.size(F.array_distinct(F.transform("slots", lambda p: p[name])))
+    def unique(slots: Column, name: str) -> Column:
+        return F.size(F.array_distinct(F.transform(slots, lambda p: p[name]))) == F.size(slots)
 
-    consistent = (different("item") == F.size("slots")) & (different("doc") == F.size("slots"))
+    no_numbers = F.filter("slots", lambda p: ~p["doc"].rlike("^[0-9]"))  # two numbers may become the same one
+    consistent = unique(F.col("slots"), "item") & unique(no_numbers, "doc")
+    pieces = pieces.withColumn("places", F.when(consistent, F.col("places")).otherwise(F.col("same"))).where(F.size("places") > 0)
     run = F.size(F.filter("places", lambda p, i: F.get("places", i + (MIN_RUN - 1)) == p + (MIN_RUN - 1))) > 0
     changed = F.transform(F.filter("slots", lambda p: p["item"] != p["doc"]), lambda p: p["item"])
-    copies = pieces.where(consistent).groupBy("doc_id", "item_id", "n").agg(
+    copies = pieces.groupBy("doc_id", "item_id", "n").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_set("places")))) / F.col("n")).alias("coverage"),
         F.max(run).alias("run"),
         F.size(F.array_distinct(F.flatten(F.collect_set(changed)))).cast("long").alias("n_changed"))

@@ -53,3 +53,10 @@ def test_capitalised_quotes(spark):
     """Sentences made up for the test."""
     docs = ["They ask: Which colour has the sky?", "Which colour has the sky?", "They say: That colour has the sky."]
     assert found(spark, ["Which colour has the sky?"], docs) == {(0, 0), (1, 0)}
+
+
+def test_one_odd_number_does_not_hide_a_copy(spark):
+    """Questions made up for the test."""
+    item = "a box holds 7 red balls and some more lie under the old table near the door while 7 blue balls roll away over 5 stairs"
+    docs = [item.replace("7 blue", "8 blue"), item.replace("7", "5"), item.replace("7 red", "6 red").replace("7 blue", "8 blue")[:40]]
+    assert found(spark, [item], docs) == {(0, 0), (1, 0)}
