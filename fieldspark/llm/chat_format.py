@@ -62,16 +62,24 @@ def example_rows(chats: DataFrame) -> DataFrame:
 
 
 def read_back(chats: DataFrame) -> DataFrame:
-    """Sizes and digests of every conversation, parsed from the formatted text."""
+    """Sizes and digests of every conversation, parsed from the formatted text, and
+    of what is trained on, cut out of each example behind its context."""
     written = F.array_join("turns", "")
     parts = F.filter(F.split(written, r"<\|im_end\|>\n", -1), lambda p: p != "")
     body = F.transform(parts, lambda p: F.substring(p, F.lit(len(START) + 1), F.length(p)))
     turn = F.transform(body, lambda b: F.concat(
         restored(F.replace(F.substring_index(b, "\n", 1), F.lit(LINE), F.lit("\n"))), F.lit("\n"),
         restored(F.substring(b, F.instr(b, F.lit("\n")) + 1, F.length(b))), F.lit("\n")))
-    trained = F.array_join(F.transform("examples", lambda e: restored(e["reply"])), "")
-    return chats.select("conv_id", F.size(parts).cast("long").alias("n_turns"),
+    example = F.concat("context", "reply", F.lit(END))
+    start = F.length("context")
+    reply = restored(F.substring(example, start + 1, F.length(example) - start - len(END)))
+    replies = example_rows(chats).select(F.col("conv_id").alias("of"), F.struct("turn", reply.alias("reply")).alias("e")).groupBy("of").agg(
+        F.array_sort(F.collect_list("e")).alias("replies"))
+    trained = F.coalesce(F.array_join("replies.reply", ""), F.lit(""))
+    read = chats.select("conv_id", F.size(parts).cast("long").alias("n_turns"),
                         F.sha2(F.array_join(turn, ""), 256).alias("turns_sha256"),
-                        F.length(trained).cast("long").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
-                        F.length(written).cast("long").alias("formatted_chars"),
-                        F.size("examples").cast("long").alias("n_examples"))
+                        F.length(written).cast("long").alias("formatted_chars"))
+    return read.join(replies, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
+        "conv_id", "n_turns", "turns_sha256", F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"), "formatted_chars",
+        F.coalesce(F.array_size("replies"), F.lit(0)).cast("long").alias("n_examples"))

@@ -7,6 +7,7 @@ from itertools import groupby
 
 from pyspark.sql import functions as F
 
+from fieldspark.llm import chat_format
 from fieldspark.llm.chat_format import example_rows, formatted, read_back, restored
 
 #: Chats made up for the test; some imitate the template's control strings.
@@ -41,3 +42,10 @@ def test_each_reply_sees_all_turns_before_it(spark):
     assert first.context == "<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\n"
     assert second.context.startswith(first.context) and second.reply == ROWS[4][3]
     assert formatted(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_loss_is_read_from_the_examples(spark, monkeypatch):
+    """Replies made up for the test take the place of the real ones."""
+    monkeypatch.setattr(chat_format, "example_rows", lambda chats: example_rows(chats).withColumn("reply", F.lit("xyz")))
+    got = read_back(formatted(spark.createDataFrame([(*r, "clash") for r in ROWS], SCHEMA))).where("conv_id = 1").first()
+    assert (got.n_examples, got.loss_chars, got.loss_sha256) == (2, 6, sha("xyzxyz"))
