@@ -77,7 +77,7 @@ def test_country_stream_counts_every_stored_text(spark, payments):
 def test_study_reports_split_round_and_accuracy(spark, data_root, monkeypatch):
     """The whole study on the smallest table, with a few boosting rounds."""
     folder = os.path.join(data_root, "sf0.001")
-    few = fraud_jobs.M.BoostParams(max_rounds=3, first_fit_rounds=3)
+    few = fraud_jobs.M.BoostParams(max_rounds=3)
     model = fraud_jobs.trained_model(spark, folder, few)
     monkeypatch.setattr(fraud_jobs, "trained_model", lambda *_: model)
     got = fraud_jobs.fraud_analysis_run(spark, folder).first()
