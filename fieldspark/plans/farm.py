@@ -10,7 +10,7 @@ dimensions and facts must be built from the same staging frames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldspark.functions.decimal import rounded_quotient
@@ -18,6 +18,7 @@ from fieldspark.functions.time import calendar_parts, truncate_to_minute
 from fieldspark.operators.aggregates import minute_avg
 from fieldspark.operators.joins import join_keep_left, join_time_category
 from fieldspark.operators.keys import add_rank_key
+from fieldspark.operators.ranges import range_totals, seconds
 from fieldspark.plans.feeds import typed_rows
 
 
@@ -186,15 +187,13 @@ def _unweighted_minute_mean(df: DataFrame, cols: list[str],
         *[rounded_quotient(f"_s_{c}", f"_n_{c}", 6, 2, 10).alias(c) for c in cols])
 
 
-def fact_sensor(sensor: DataFrame, weather: DataFrame, soil: DataFrame) -> DataFrame:
-    """One row of field conditions per minute present in all three feeds.
+def minute_conditions(sensor: DataFrame, weather: DataFrame, soil: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The conditions that each feed reports per minute, as the fact holds them.
 
     Sensor and weather measures are unweighted means over the minute's
     staged rows (each sensor or condition counts once); ``weather_id`` is
     the smallest id of the minute; soil values are the minute's staged
-    means.  Everything is rounded half away from zero to two places.  All
-    three sides are aggregated by minute before the join, so the joins
-    reuse the aggregation's partitioning.
+    means.  Everything is rounded half away from zero to two places.
     """
     sensor_tb = _unweighted_minute_mean(sensor, [f"avg_{m}" for m in SENSOR_FACT_MEASURES])
     weather_tb = _unweighted_minute_mean(
@@ -202,10 +201,63 @@ def fact_sensor(sensor: DataFrame, weather: DataFrame, soil: DataFrame) -> DataF
         extra={"weather_id": F.min("weather_id")})
     soil_tb = soil.where(F.col("ts").isNotNull()).select(
         "ts", *[F.col(f"avg_{m}").cast("decimal(10,2)").alias(f"avg_{m}") for m in SOIL_FACT_MEASURES])
+    return sensor_tb, weather_tb, soil_tb
+
+
+def fact_sensor(sensor: DataFrame, weather: DataFrame, soil: DataFrame) -> DataFrame:
+    """One row of field conditions per minute present in all three feeds.
+
+    All three sides are aggregated by minute before the join, so the joins
+    reuse the aggregation's partitioning.
+    """
+    sensor_tb, weather_tb, soil_tb = minute_conditions(sensor, weather, soil)
     joined = sensor_tb.join(weather_tb, "ts", "inner").join(soil_tb, "ts", "inner")
     return joined.select(*FACT_SENSOR_COLUMNS)
 
 
+def _last_report(minutes: DataFrame, reports: DataFrame, name: str, max_age: int) -> DataFrame:
+    """Join to each minute the latest report that is at most ``max_age`` seconds old."""
+    timed = reports.withColumn("_report_at", seconds(F.col("ts"))).withColumnRenamed("ts", f"{name}_ts")
+    found = range_totals(minutes.withColumn("at", seconds(F.col("ts"))), timed.withColumn("at", F.col("_report_at")), [],
+                         {"report": (-max_age, 0)})
+    return found.join(timed, found["latest_report"] == timed["_report_at"], "left").select(
+        *minutes.columns, *[c for c in timed.columns if c != "_report_at"])
+
+
+def filled_conditions(sensor: DataFrame, weather: DataFrame, soil: DataFrame, max_age: int) -> DataFrame:
+    """Field conditions of every minute with sensor readings, with the last known
+    weather and soil report up to ``max_age`` seconds old.
+
+    Unlike the fact, which needs all three feeds in the same minute, no minute is
+    lost; ``weather_ts`` and ``soil_ts`` tell how old a report is.
+    """
+    sensor_tb, weather_tb, soil_tb = minute_conditions(sensor, weather, soil)
+    return _last_report(_last_report(sensor_tb, weather_tb, "weather", max_age), soil_tb, "soil", max_age).select(
+        "ts", *[f"avg_{m}" for m in SENSOR_FACT_MEASURES], "weather_ts", "weather_id", "avg_wind_speed",
+        "avg_precipitation", "soil_ts", *[f"avg_{m}" for m in SOIL_FACT_MEASURES])
+
+
+def irrigation_response(irrigation: DataFrame, sensor: DataFrame, window: int) -> DataFrame:
+    """Per irrigation method, the mean soil moisture at the irrigated sensor over
+    ``window`` seconds before and after.
+
+    Readings of the very minute count for neither side.  Only irrigations with
+    readings on both sides enter the means, each once.
+    """
+    events = irrigation.where("ts is not null").select(
+        "irrigation_method", F.concat(F.lit("S"), F.col("sensor_id")).alias("sensor_id"), seconds(F.col("ts")).alias("at"))
+    readings = sensor.where("ts is not null").select("sensor_id", seconds(F.col("ts")).alias("at"), "avg_soil_moisture")
+    around = range_totals(events, readings, ["sensor_id"], {"before": (-window, -1), "after": (1, window)},
+                          value="avg_soil_moisture")
+    measured = (F.col("n_before") > 0) & (F.col("n_after") > 0)
+
+    def mean(side: str) -> Column:
+        return F.avg(F.when(measured, F.col(f"total_{side}").cast("double") / F.col(f"n_{side}"))).alias(f"mean_{side}")
+
+    return around.groupBy("irrigation_method").agg(
+        F.count(F.lit(1)).alias("irrigations"), F.count_if(measured).alias("measured"), mean("before"), mean("after"))
+
+
 def preview(df: DataFrame, n: int = 200, order: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows in the given order (all columns by default).
 

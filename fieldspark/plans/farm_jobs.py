@@ -410,6 +410,18 @@ def yield_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("minutes"), *means))
 
 
+def field_conditions_filled(spark: SparkSession, tables_dir: str, max_age_hours: int = 6) -> DataFrame:
+    """Field conditions of every minute with sensor readings, taking the last
+    known weather and soil report where none came in that minute."""
+    return farm.filled_conditions(stg_sensor(spark, tables_dir), stored(stg_weather(spark, tables_dir)),
+                                  stored(stg_soil(spark, tables_dir)), max_age_hours * 3600)
+
+
+def irrigation_response(spark: SparkSession, tables_dir: str, window_hours: int = 48) -> DataFrame:
+    """Whether watering works: soil moisture before and after, per method."""
+    return farm.irrigation_response(stg_irrigation(spark, tables_dir), stg_sensor(spark, tables_dir), window_hours * 3600)
+
+
 def sensor_minutes_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes reported and first and last minute per sensor."""
     return (stg_sensor(spark, tables_dir).groupBy("sensor_id")
