@@ -56,7 +56,7 @@ def txn_narrowed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The payment table with every integer column but the row id in the
     narrowest type that holds it, stored by full refresh."""
     narrowed = downcast_types(_txns(spark, tables_dir), keep=("row_id",))
-    return materialize_table(narrowed, _payment_folder(spark, tables_dir), "txn_narrowed")
+    return materialize_table(narrowed, payment_folder(spark, tables_dir), "txn_narrowed")
 
 
 def txn_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +213,7 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.md5("|".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
-def _payment_folder(spark: SparkSession, tables_dir: str, *settings) -> str:
+def payment_folder(spark: SparkSession, tables_dir: str, *settings) -> str:
     """The folder for what is derived from one state of the payment table with
     the given settings."""
     parts = [input_fingerprint(spark, table_path(tables_dir, "txn_raw")), *map(str, settings)]
@@ -223,7 +223,7 @@ def _payment_folder(spark: SparkSession, tables_dir: str, *settings) -> str:
 def study_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table with the split and the payment time, built on first
     use and stored; training, scoring and counting all read it."""
-    store = TableStore(spark, _payment_folder(spark, tables_dir, fraud.feature_columns()))
+    store = TableStore(spark, payment_folder(spark, tables_dir, fraud.feature_columns()))
     try:
         return store.read("features")
     except FileNotFoundError:
@@ -239,7 +239,7 @@ def trained_model(spark: SparkSession, tables_dir: str, params: M.BoostParams =
     It is fitted on the training split, or with ``cutoff`` on all payments
     before that time; in both cases the holdout rows only choose the round.
     """
-    folder = _payment_folder(spark, tables_dir, fraud.feature_columns(), params, cutoff)
+    folder = payment_folder(spark, tables_dir, fraud.feature_columns(), params, cutoff)
     if folder in _MODELS:
         return _MODELS[folder]
     store = TableStore(spark, folder)
@@ -282,7 +282,7 @@ def fraud_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the test rows and store the predictions as a table."""
     test = study_table(spark, tables_dir).where(F.col("split") == "test")
     return materialize_table(M.predict(trained_model(spark, tables_dir), test),
-                             _payment_folder(spark, tables_dir), "predictions")
+                             payment_folder(spark, tables_dir), "predictions")
 
 
 def score_payments(payments: DataFrame, codes: DataFrame, model: M.EarlyStoppedModel, id_col: str) -> DataFrame:
@@ -295,7 +295,7 @@ def fraud_score_new_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score newly exported payments with the stored model and store the scores."""
     scores = score_payments(new_payments(spark, tables_dir), txn_code_book(spark, tables_dir),
                             trained_model(spark, tables_dir), "record_no")
-    return materialize_table(scores, _payment_folder(spark, tables_dir), "new_payment_scores")
+    return materialize_table(scores, payment_folder(spark, tables_dir), "new_payment_scores")
 
 
 def fraud_backtest_monthly(spark: SparkSession, tables_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
