@@ -19,8 +19,10 @@ from fieldspark.functions.text import strip_quotes
 from fieldspark.functions.time import parse_iso_leniently
 from fieldspark.operators.cleaning import fill_null_strings
 from fieldspark.operators.joins import missing_keys
+from fieldspark.operators.neighbours import nearest_others
 from fieldspark.operators.quality import (Rule, accepted_value_violations as _violations,
                                           quality_report, raise_on_errors)
+from fieldspark.operators.spelling import nearest_accepted
 from fieldspark.plans import farm
 from fieldspark.plans.feeds import feed_check, rejected_rows
 from fieldspark.session import job_folder, new_run_id, qualified
@@ -305,6 +307,41 @@ def farm_feed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [feed_check(df, name) for name, df in raw.items()])
 
 
+# Categories of the raw feeds and the values they may hold.
+ACCEPTED_CATEGORIES = {
+    ("crop_raw", "crop_type"): CROP_TYPES, ("crop_raw", "growth_stage"): GROWTH_STAGES,
+    ("crop_raw", "pest_issue"): (*PEST_TYPES, "None"), ("pest_raw", "pest_type"): PEST_TYPES,
+    ("pest_raw", "pest_severity"): PEST_SEVERITIES, ("irrigation_raw", "irrigation_method"): IRRIGATION_METHODS,
+    ("irrigation_raw", "water_source"): WATER_SOURCES, ("location_raw", "region"): REGIONS,
+    ("weather_raw", "weather_condition"): WEATHER_CONDITIONS,
+}
+
+
+def category_spelling_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Propose the right spelling for each unknown category in the raw feeds, to
+    keep the repair lists of staging up to date."""
+    keys = ["table_name", "column_name"]
+    accepted = spark.createDataFrame([(*key, v) for key, values in ACCEPTED_CATEGORIES.items() for v in values],
+                                     "table_name string, column_name string, value string")
+
+    def unknown(feed: str) -> DataFrame:
+        columns = [c for name, c in ACCEPTED_CATEGORIES if name == feed]
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.trim(F.col(c)).alias("value")) for c in columns]))
+        return read_feed(spark, tables_dir, feed).select(F.lit(feed).alias("table_name"), cells.alias("c")).select("table_name", "c.*")
+
+    held = reduce(DataFrame.unionByName, [unknown(feed) for feed in dict.fromkeys(name for name, _ in ACCEPTED_CATEGORIES)])
+    counts = held.where("value is not null and value not in ('', 'NA')").groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("rows"))
+    return nearest_accepted(stored(counts.join(accepted, [*keys, "value"], "left_anti")), accepted, keys)
+
+
+def sensor_neighbours(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The nearest other sensors of each placed sensor, whose readings can check its
+    own or stand in for them."""
+    placed = stg_location(spark, tables_dir).where(
+        "sensor_id != '' and latitude between -90 and 90 and longitude between -180 and 180")
+    return nearest_others(placed, "sensor_id", k)
+
+
 # ------------------------------------------------------------- smoke build
 
 def preview_cells(df: DataFrame, model: str) -> DataFrame:

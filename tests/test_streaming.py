@@ -8,9 +8,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from fieldspark.plans import farm
-from fieldspark.sources.raw import feed_schema
+from fieldspark.sources.raw import feed_schema, read_feed
 from fieldspark.streaming.incremental import read_table_stream, run_to_completion, stream_paths
+from fieldspark.streaming import jobs
 from fieldspark.streaming.jobs import reading_copies, sensor_minute_aggregate
 from fieldspark.sources.tables import TableStore
 from helpers import assert_same_rows
@@ -80,3 +83,25 @@ def test_reading_dedup_stream_counts_copies(spark, scratch):
                              "light_intensity", "battery_level"])
     copies = sorted(r.copies for r in out.collect())
     assert copies == [1, 1, 1, 1, 2]
+
+
+def test_silences_match_sorted_readings(spark, scratch, sf001):
+    """The stream is stopped after the first part file and goes on with the rest."""
+    raw = read_feed(spark, sf001, "sensor_raw")
+    early = F.col("received_at") < F.lit("2023-09-01").cast("timestamp_ntz")
+    folder = f"{scratch}/sensor_raw.parquet"
+    raw.where(early).coalesce(1).write.parquet(folder)
+    first = jobs.sensor_silences(spark, scratch).count()
+    raw.where(~early).coalesce(2).write.mode("append").parquet(folder)
+    got = {tuple(r) for r in jobs.sensor_silences(spark, scratch).collect()}
+    times = {}
+    for r in raw.select("sensor_id", "ts").collect():
+        if r.sensor_id is not None and r.ts is not None:
+            times.setdefault(r.sensor_id.replace('"', "").strip(" "), set()).add(dt.datetime.fromisoformat(r.ts.replace('"', "").strip(" ")))
+    latest, want = max(map(max, times.values())), set()
+    for sensor, at in times.items():
+        at = [*sorted(at), None]
+        for a, b in zip(at, at[1:]):
+            if (b or latest) - a > dt.timedelta(days=7):
+                want.add((sensor, a, b, int(((b or latest) - a).total_seconds())))
+    assert first > 0 and got == want
