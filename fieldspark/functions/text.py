@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from pyspark.sql import functions as F
 _WORD_BREAK = r"[\s\p{Punct}\p{IsPunctuation}]"
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, evaluated once per row however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def strip_quotes(col: Column) -> Column:
     """Remove every double quote, then trim spaces."""
     return F.trim(F.replace(col, F.lit('"'), F.lit("")))
@@ -38,15 +45,15 @@ def title_case(col: Column) -> Column:
     Works on the character array with higher-order functions, so it stays
     inside the JVM (no Python UDF).
     """
-    chars = F.split(col, "")
+    def recased(chars: Column) -> Column:
+        def fix(ch: Column, i: Column) -> Column:
+            prev = F.get(chars, i - 1)
+            starts_word = (i == 0) | (prev.rlike(_WORD_BREAK) & (prev != F.lit("'")))
+            return F.when(starts_word, F.upper(ch)).otherwise(F.lower(ch))
 
-    def fix(ch: Column, i: Column) -> Column:
-        prev = F.element_at(chars, i)  # 1-based: the character before index i
-        starts_word = (i == 0) | (prev.rlike(_WORD_BREAK) & (prev != F.lit("'")))
-        return F.when(starts_word, F.upper(ch)).otherwise(F.lower(ch))
+        return F.array_join(F.transform(chars, fix), "")
 
-    return F.when(col.isNull(), F.lit(None)).otherwise(
-        F.array_join(F.transform(chars, fix), ""))
+    return once(F.split(col, ""), recased)
 
 
 def extract_finding(col: Column) -> Column:
@@ -64,8 +71,7 @@ def fix_spellings(col: Column, mapping: dict[str, str]) -> Column:
     """Exact, case-sensitive replacement of known misspellings."""
     if not mapping:
         return col
-    expr = None
-    for wrong, right in mapping.items():
-        expr = (F.when(col == F.lit(wrong), F.lit(right)) if expr is None
-                else expr.when(col == F.lit(wrong), F.lit(right)))
-    return expr.otherwise(col)
+    def repaired(text: Column) -> Column:
+        return F.coalesce(*[F.when(text == F.lit(wrong), F.lit(right)) for wrong, right in mapping.items()], text)
+
+    return once(col, repaired)

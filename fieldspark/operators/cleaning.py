@@ -33,17 +33,24 @@ def drop_sentinel_rows(df: DataFrame, cols: Iterable[str], sentinel: str = "NA")
     return df if cond is None else df.where(cond)
 
 
-def fail_where(df: DataFrame, misfits: dict[str, tuple[Column, Column]]) -> DataFrame:
-    """Fail the job on a row that meets any condition; pass all others on.
+def unless_misfit(value: Column, misfits: dict[str, tuple[Column, Column]]) -> Column:
+    """``value``, or failure of the job where any condition is met.
 
-    ``misfits`` maps a message to a condition (never NULL) and the text to
-    report.  The conditions form a row filter, so they are evaluated whichever
-    columns a later step reads.
+    ``misfits`` maps a message to a condition (never NULL) and the text to report.
     """
     failed = reduce(lambda a, b: a | b, [condition for condition, _ in misfits.values()])
     message = F.coalesce(*[F.when(condition, F.concat(F.lit(f"{m}: "), text))
                            for m, (condition, text) in misfits.items()])
-    return df.where(F.when(failed, F.raise_error(message)).otherwise(F.lit(True)))
+    return F.when(failed, F.raise_error(message)).otherwise(value)
+
+
+def fail_where(df: DataFrame, misfits: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Fail the job on a row that meets any condition; pass all others on.
+
+    The conditions form a row filter, so they are evaluated whichever columns a
+    later step reads.
+    """
+    return df.where(unless_misfit(F.lit(True), misfits))
 
 
 def fill_null_strings(df: DataFrame, value: str = "") -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldspark.sources.tables import stored
@@ -24,30 +25,24 @@ def global_row_number(df: DataFrame, order: list, out: str = "row_number") -> Da
 
     The rows are range-partitioned and sorted by ``order`` (which must make
     the order total), written once so that every later use sees the same
-    partitioning, and numbered by adding each partition's offset (a table
-    with one row per partition) to the position within the partition.
+    partitioning, and numbered by adding each partition's offset (one number
+    per partition) to the position within the partition.
     """
     sorted_rows = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
                          .withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _PART_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _PART_BITS) - 1))
-    sizes = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-    numbered = sorted_rows.join(F.broadcast(offsets.select("_part", "_offset")),
-                                part == F.col("_part"))
-    return numbered.select(
-        *[c for c in df.columns],
-        (F.coalesce(F.col("_offset"), F.lit(0)) + local + F.lit(1)).alias(out))
+    sizes = {r["_part"]: r["count"] for r in sorted_rows.groupBy(part.alias("_part")).count().collect()}
+    before = np.cumsum([0, *[sizes.get(i, 0) for i in range(max(sizes, default=0))]])
+    offset = F.element_at(F.lit(before), (part + 1).cast("int"))
+    return sorted_rows.select(*df.columns, (offset + local + 1).alias(out))
 
 
 def add_rank_key(df: DataFrame, source: DataFrame, cols: list[str], id_name: str) -> DataFrame:
     """Add ``id_name``: the rank from 1 of ``cols`` among their distinct tuples
     in ``source``, which holds every tuple of ``df``."""
     order = [F.col(c).asc_nulls_last() for c in cols]
-    distinct = stored(source.select(*cols).distinct())
-    ranked = stored(global_row_number(distinct, order, id_name)).select(
+    ranked = global_row_number(source.select(*cols).distinct(), order, id_name).select(
         *[F.col(c).alias(f"_key{i}") for i, c in enumerate(cols)], F.col(id_name).cast("int").alias(id_name))
     same = reduce(lambda a, b: a & b, [df[c].eqNullSafe(ranked[f"_key{i}"]) for i, c in enumerate(cols)])
     return df.join(ranked, same).select(*[df[c] for c in df.columns], ranked[id_name])

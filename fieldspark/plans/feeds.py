@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldspark.functions.text import extract_finding, fix_spellings, split_sensor_key, strip_quotes
 from fieldspark.functions.time import parse_iso_leniently, parse_minute_leniently
-from fieldspark.operators.cleaning import drop_null_rows, drop_sentinel_rows, fail_where
+from fieldspark.operators.cleaning import drop_null_rows, drop_sentinel_rows, unless_misfit
 
 # Known misspellings in the feeds and their repairs (exact, case-sensitive).
 CROP_TYPE_FIXES = {"Cron": "Corn", "Wheaat": "Wheat"}
@@ -38,35 +38,46 @@ UNROUNDED_TEXT_DECIMAL = "decimal(16,8)"
 
 @dataclass(frozen=True)
 class Field:
-    """A cleaned column: its text, its typed value, and whether the text does
-    not fit the declared type (never NULL)."""
+    """A cleaned column: its text, its typed value, and a test of both that tells
+    whether the text does not fit the declared type (never NULL)."""
 
     name: str
     declared: str
     text: Column
     value: Column
-    misfit: Column
+    unfit: Callable[[Column, Column], Column]
+
+    @property
+    def misfit(self) -> Column:
+        return self.unfit(self.text, self.value)
+
+
+def _unparsed(text: Column, value: Column) -> Column:
+    return text.isNotNull() & value.isNull()
+
+
+def _longer_than(width: int) -> Callable[[Column, Column], Column]:
+    return lambda text, _: F.coalesce(F.length(text) > width, F.lit(False))
 
 
 def _text(name: str, width: int, text: Column | None = None, fixes: dict[str, str] | None = None) -> Field:
     text = fix_spellings(F.trim(F.col(name)) if text is None else text, fixes or {})
-    return Field(name, f"varchar({width})", text, text, F.coalesce(F.length(text) > width, F.lit(False)))
+    return Field(name, f"varchar({width})", text, text, _longer_than(width))
 
 
 def _number(name: str, declared: str) -> Field:
     text = F.trim(F.col(name))
-    value = text.try_cast(declared)
-    return Field(name, declared, text, value, text.isNotNull() & value.isNull())
+    return Field(name, declared, text, text.try_cast(declared), _unparsed)
 
 
 def _moisture() -> Field:
     as_text, as_number = _text("soil_moisture", 8), _number("soil_moisture", UNROUNDED_TEXT_DECIMAL)
-    return Field("soil_moisture", as_text.declared, as_text.text, as_number.value, as_text.misfit | as_number.misfit)
+    return Field("soil_moisture", as_text.declared, as_text.text, as_number.value,
+                 lambda text, value: as_text.unfit(text, value) | as_number.unfit(text, value))
 
 
 def _time(text: Column, parse: Callable[[Column], Column]) -> Field:
-    value = parse(text)
-    return Field("ts", "timestamp", text, value, text.isNotNull() & value.isNull())
+    return Field("ts", "timestamp", text, parse(text), _unparsed)
 
 
 def _minute() -> Field:
@@ -152,13 +163,21 @@ def complete_rows(raw: DataFrame, name: str) -> DataFrame:
 def typed_rows(raw: DataFrame, name: str) -> DataFrame:
     """The feed's complete rows, cleaned and typed.
 
-    The types are checked in a row filter, which reads every declared column:
-    a bad value fails the job also where a later step needs other columns only.
+    Each row is parsed once, into a struct that is checked before any of it is used:
+    a bad value fails the job also where a later step needs other columns only, or
+    would filter the row out.
     """
     fields = FEEDS[name].fields()
-    checked = fail_where(complete_rows(raw, name), {
-        f"{name}.{f.name} does not fit {f.declared}": (f.misfit, f.text) for f in fields})
-    return checked.select(*[f.value.alias(f.name) for f in fields])
+    parsed = F.struct(*[f.text.alias(f"text{i}") for i, f in enumerate(fields)],
+                      *[f.value.alias(f"value{i}") for i, f in enumerate(fields) if f.value is not f.text])
+    places = [(f"text{i}", f"text{i}" if f.value is f.text else f"value{i}") for i, f in enumerate(fields)]
+
+    def checked(row: Column) -> Column:
+        return unless_misfit(row, {f"{name}.{f.name} does not fit {f.declared}": (f.unfit(row[text], row[value]), row[text])
+                                   for f, (text, value) in zip(fields, places)})
+
+    rows = complete_rows(raw, name).select(F.inline(F.transform(F.array(parsed), checked)))
+    return rows.select(*[F.col(value).alias(f.name) for f, (_, value) in zip(fields, places)])
 
 
 def feed_check(raw: DataFrame, name: str) -> DataFrame:
