@@ -42,6 +42,10 @@ COMMON_SHARE = 2.0 ** -20
 #: Shapes of the weights: a table for each place in the window, hidden bias, output, output bias.
 SHAPES = ((len(OFFSETS), VOCABULARY + 1, HIDDEN), (HIDDEN,), (HIDDEN, VOCABULARY), (VOCABULARY,))
 _SIZES = np.cumsum([0, *(int(np.prod(s)) for s in SHAPES)])
+#: Where the table of each place in the window starts, in rows of all of them.
+_TABLES = np.arange(len(OFFSETS))[:, None] * (VOCABULARY + 1)
+#: Counts that a task holds before it adds up those of equal words.
+HELD_COUNTS = 1_000_000
 
 
 def unpack(weights: np.ndarray) -> list[np.ndarray]:
@@ -116,11 +120,12 @@ def train_on(weights: np.ndarray, squares: np.ndarray, ids: np.ndarray, around:
         grads[3][:] = error.sum(axis=0)
         back = (error @ parts[2].T) * (1 - hidden * hidden)
         grads[1][:] = back.sum(axis=0)
+        entry = (near + _TABLES).astype(np.int16).ravel()  # numpy sorts 16-bit numbers by radix
+        order = np.argsort(entry, kind="stable")
+        entry = entry[order]
+        start = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]]))
         grads[0][:] = 0
-        for k in range(len(OFFSETS)):
-            order = np.argsort(near[k], kind="stable")
-            seen, start = np.unique(near[k][order], return_index=True)
-            grads[0][k, seen] = np.add.reduceat(back[order], start, axis=0)
+        grads[0].reshape(-1, HIDDEN)[entry[start]] = np.add.reduceat(back[order % len(own)], start, axis=0)
         squares += gradient * gradient
         weights -= rate * gradient / (np.sqrt(squares) + 1e-6)
 
@@ -128,12 +133,26 @@ def train_on(weights: np.ndarray, squares: np.ndarray, ids: np.ndarray, around:
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, class, n): how often each word occurs in all texts, by its hash."""
 
+    def added_up(held: list[tuple]) -> pa.RecordBatch:
+        word, classes, n = [np.concatenate(c) for c in zip(*held)]
+        order = np.argsort(word)
+        start = np.flatnonzero(np.concatenate([[True], np.diff(word[order]) != 0]))
+        return pa.RecordBatch.from_arrays([pa.array(word[order[start]]), pa.array(classes[order[start]]),
+                                           pa.array(np.add.reduceat(n[order], start))], ["word", "class", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for _, _, data, at in blocks(batch.column(0)):
                 h, classes, _ = hashed_words(data, at)
                 word, first, n = np.unique(h, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(classes[first]), pa.array(n)], ["word", "class", "n"])
+                held.append((word, classes[first], n))
+                size += len(word)
+                if size > HELD_COUNTS:
+                    yield added_up(held)
+                    held, size = [], 0
+        if size:
+            yield added_up(held)
 
     counted = docs.select("text").mapInArrow(run, "word long, class long, n long")
     return stored(counted.groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n")), "words")
