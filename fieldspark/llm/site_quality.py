@@ -29,7 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldspark.llm.storage import stored, table
@@ -159,17 +159,16 @@ def learn(docs: DataFrame, labels: DataFrame) -> TextClassifier | None:
                                np.concatenate(listed), looks, label)
 
 
-def strength(sites: DataFrame, total: str, n: str, share: float) -> float:
+def strength(sites: DataFrame, total: str, n: str, share: Column) -> float:
     """How many documents the prior of a level weighs, from the spread of the
-    sites' shares beyond what chance explains."""
+    sites' shares around the prior's own ``share`` beyond what chance explains."""
     busy = sites.where(F.col(n) >= 2)
-    row = busy.agg(F.sum(F.col(n) * (F.col(total) / F.col(n) - share) ** 2).alias("spread"),
-                   F.sum(n).alias("docs"), F.count("*").alias("sites")).first()
-    chance = share * (1 - share)
-    if not row["sites"] or chance <= 0:
+    row = busy.agg(F.sum(F.col(n) * (F.col(total) / F.col(n) - share) ** 2).alias("spread"), F.sum(n).alias("docs"),
+                   F.sum(share * (1 - share)).alias("chance"), F.sum(F.col(n) * share * (1 - share)).alias("all_chance")).first()
+    if not row["all_chance"] or row["all_chance"] <= 0:
         return 10.0
-    between = (row["spread"] - row["sites"] * chance) / row["docs"]
-    return float(np.clip(chance / between - 1 if between > 0 else 1000.0, 2.0, 1000.0))
+    between = row["spread"] - row["chance"]
+    return float(np.clip(row["all_chance"] / between - 1 if between > 0 else 1000.0, 2.0, 1000.0))
 
 
 def site_scores(rated: DataFrame) -> DataFrame:
@@ -181,9 +180,10 @@ def site_scores(rated: DataFrame) -> DataFrame:
                                                                F.sum("path_n").alias("host_n")), "hosts")
     total = hosts.agg(F.sum("host_good"), F.sum("host_n")).first()
     share = total[0] / total[1] if total[1] else 0.5
-    by_host, by_path = strength(hosts, "host_good", "host_n", share), strength(paths, "path_good", "path_n", share)
     sites = stored(paths.join(hosts, F.col("host").eqNullSafe(F.col("h"))).select(
         F.col("host").alias("h"), F.col("path").alias("p"), "path_good", "path_n", "host_good", "host_n"), "sites")
+    by_host = strength(hosts, "host_good", "host_n", F.lit(share))
+    by_path = strength(sites, "path_good", "path_n", F.col("host_good") / F.col("host_n"))
     own = F.col("good")
     host_share = (F.col("host_good") - own + by_host * share) / (F.col("host_n") - 1 + by_host)
     path_share = (F.col("path_good") - own + by_path * F.col("host_share")) / (F.col("path_n") - 1 + by_path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fieldspark.llm.site_quality import classify, site_scores
+from fieldspark.llm.site_quality import classify, site_scores, strength
 from fieldspark.llm.storage import table
 
 
@@ -29,6 +29,15 @@ def test_sparse_sites_lean_on_their_priors(spark):
     assert abs(got[503].score - 0.5) < 0.05
 
 
+def test_equal_paths_lean_on_their_host(spark):
+    """Hosts of 10 and 90 % good documents, all of whose paths are alike."""
+    rows = [(h, f"p{p}", 2.0 if h == "bad" else 18.0, 20) for h in ("bad", "good") for p in range(30)]
+    paths = spark.createDataFrame(rows, "host string, path string, good double, n long")
+    hosts = F.when(F.col("host") == "bad", 0.1).otherwise(0.9)
+    assert strength(paths, "good", "n", hosts) == 1000.0
+    assert strength(paths, "good", "n", F.lit(0.5)) == 2.0  # seen from the global share, paths differ widely
+
+
 def test_odd_rows(spark):
     """Texts and addresses made up for the test."""
     rows = [(1, "a good text", "en", "https://Site.example/blog/1"), (2, None, None, None), (None, "", "en", "src1"),
