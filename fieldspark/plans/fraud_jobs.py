@@ -203,12 +203,13 @@ _MODELS: dict[str, M.EarlyStoppedModel] = {}
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Identify an input by its files' paths, sizes and modification times."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    """Identify an input by its files' paths, sizes and modification times, those in
+    subfolders included."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
     parts = []
-    for status in fs.listStatus(hpath) if fs.getFileStatus(hpath).isDirectory() else [fs.getFileStatus(hpath)]:
+    while files.hasNext():
+        status = files.next()
         parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
     return hashlib.md5("|".join(sorted(parts)).encode()).hexdigest()[:16]
 

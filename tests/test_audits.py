@@ -85,3 +85,12 @@ def test_study_reports_split_round_and_accuracy(spark, data_root, monkeypatch):
     assert (got.train_rows, got.test_rows) == (split["train"], split["test"])
     assert got.chosen_round == model.chosen_round <= 3
     assert got.accuracy == fraud_jobs.fraud_accuracy(spark, folder).first().accuracy > 0.9
+
+
+def test_changes_in_subfolders_count_as_new_input(spark, scratch):
+    rows = spark.range(6).selectExpr("id", "id % 2 as month")
+    rows.write.partitionBy("month").parquet(f"{scratch}/t")
+    before = fraud_jobs.input_fingerprint(spark, f"{scratch}/t")
+    assert before == fraud_jobs.input_fingerprint(spark, f"{scratch}/t")
+    rows.where("month = 1").write.mode("append").partitionBy("month").parquet(f"{scratch}/t")
+    assert before != fraud_jobs.input_fingerprint(spark, f"{scratch}/t")
