@@ -41,11 +41,6 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1))
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows with a NULL in the column."""
-    return df.where(F.col(col).isNull())
-
-
 def check_accepted_values(df: DataFrame, col: str, values: tuple[str, ...]) -> DataFrame:
     """Non-NULL values outside the accepted list (exact), with row counts."""
     return (df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))

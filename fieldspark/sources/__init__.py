@@ -1,12 +1,12 @@
 """Readers for the raw feeds and writers for stored tables."""
 
 from fieldspark.sources.raw import (FARM_FEEDS, TXN_SCHEMA, feed_schema,
-                                    read_feed, read_txn, scan_raw_source)
+                                    read_feed, read_txn)
 from fieldspark.sources.tables import TableStore, materialize_table, materialize_view
 from fieldspark.sources.csv import write_csv, scan_csv
 
 __all__ = [
     "FARM_FEEDS", "TXN_SCHEMA", "feed_schema", "read_feed", "read_txn",
-    "scan_raw_source", "materialize_table", "materialize_view",
+    "materialize_table", "materialize_view",
     "TableStore", "write_csv", "scan_csv",
 ]

@@ -87,12 +87,3 @@ def read_exported_payments(spark: SparkSession, base_dir: str, name: str = "txn_
     """Read newly exported payments: a record number and one CSV record a row."""
     lines = spark.read.schema("record_no bigint, line string").parquet(table_path(base_dir, name))
     return parse_csv_records(lines, "line", T.StructType(TXN_SCHEMA.fields[1:]))
-
-
-def scan_raw_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read any raw source by name: a farm feed or the payment table."""
-    if name in FARM_FEEDS:
-        return read_feed(spark, base_dir, name)
-    if name == "txn_raw":
-        return read_txn(spark, base_dir, name)
-    raise KeyError(f"unknown raw source {name!r}")
