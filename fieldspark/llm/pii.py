@@ -1,12 +1,13 @@
 """Personal data in texts, by rules and by labelers that vote.
 
 Four rules find e-mail addresses, IP addresses, payment cards and phone numbers
-with a country code; what they find is always reported.  Two looser patterns
-propose further numbers and written-out addresses, which need judgement:
+with a country code; what they find is always reported.  Looser patterns
+propose, in the rest of the text, further numbers, written-out mail addresses,
+names of persons and street addresses, which need judgement:
 
-* three labelers vote on every candidate: its form (regular expressions and
-  check digits), gazetteers (top-level domains, calling codes, card issuers),
-  and the words around it;
+* three labelers vote for or against every candidate: its form (regular
+  expressions and check digits), gazetteers (top-level domains, calling and area
+  codes, card issuers, given names, words for streets), and the words around it;
 * expectation-maximisation over the counts of all vote patterns estimates how
   reliable each labeler is, without any labelled text;
 * a logistic classifier over the candidates' features learns from the labels
@@ -16,9 +17,11 @@ Votes and features have few values, so the candidates of the whole corpus are
 counted by pattern in Spark, and only that small table reaches the driver.
 Everything on the texts runs in DataFrame functions.
 
-Spans are in characters, end exclusive.  Defined results: null texts count as
+Spans are in characters, end exclusive; those of different kinds may overlap.
+Defined results: null texts count as
 empty; repeated rows are reported each; without candidates nothing is added; an
-empty table gives no rows; other columns are ignored.
+empty table gives no rows; other columns are ignored.  Masked texts hold U+FFFD
+in place of the noncharacters U+FDD0 to U+FDD8, which serve as marks.
 """
 
 from __future__ import annotations
@@ -44,16 +47,39 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "number": r"(?<![0-9+(./-])\(?[0-9]{2,4}\)?(?:[ ./-]{1,2}[0-9]{2,5}){2,5}+(?![0-9])",
     "address": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++ ?[(\[](?:at|AT)[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[](?:dot|DOT)[)\]]) ?[A-Za-z0-9-]++)++",
+    "street": r"(?<![\p{L}0-9.])(?:[0-9]{1,5} \p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}+|\p{Lu}\p{Ll}{3,}+ [0-9]{1,4}+(?![\p{L}0-9.]))",
+    "name": r"(?<!\p{L})\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}+(?!\p{L})",
 }
 BASE = ["email", "ip", "card", "phone"]
 #: A cheap test that a text may hold the pattern at all.
-HINTS = {"email": "@", "phone": "+"}
+HINTS = {"email": "@", "phone": "+", "address": r"(?i)at[)\]]", "street": r"[0-9] \p{Lu}|\p{Ll} [0-9]", "name": r"\p{Ll} \p{Lu}"}
+#: The order in which kinds are marked in a text: a phone number may hold a card's digits, a street a name.
+ORDER = ["email", "ip", "phone", "card", "number", "address", "street", "name"]
+#: Characters that stand for a found span of each kind, and one that fills it up to its length.
+MARKS, FILL = {kind: chr(0xFDD0 + i) for i, kind in enumerate(ORDER)}, "\uFDD8"
 
 TOP_DOMAINS = "com org net edu gov info io de fr es uk it nl eu ch at be pl se us ca au jp cn in br".split()
 CALLING_CODES = "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 52 55 61 62 63 64 65 81 82 86 90 91".split()
-#: Words before personal data, and before other numbers, in English, German, French and Spanish.
-PERSONAL_WORDS = r"(?i)\b(?:call|phone|tel|telephone|mobile|fax|mail|email|contact|card|visa|ssn|born|telefon|handy|anruf|kontakt|appel|courriel|llame|correo|tarjeta)\b"
-OTHER_WORDS = r"(?i)(?:version|isbn|issn|page|chapter|section|figure|table|ratio|score|build|token|hash|kapitel|seite|[=#])"
+#: Common given names in English, German, French and Spanish.
+GIVEN_NAMES = """Adam Alexander Alice Amy Ana Andrea Andreas Andrew Anna Anne Antoine Antonio Barbara Ben Birgit Brian Camille Carlos Carmen
+Catherine Charles Charlotte Chloe Christian Christine Claire Claudia Daniel David Diego Elena Elizabeth Emily Emma Eric Eva Felix Fernando
+Francisco Frank George Hannah Hans Heike Helen Henry Isabel Jack James Jan Jane Javier Jean Jennifer Jessica Joan John Jonas Jorge Jose
+Joseph Juan Julia Julie Karen Karin Katharina Kevin Klaus Laura Lea Linda Lisa Louis Lucas Lucia Luis Manuel Margaret Maria Marie Mark
+Martin Mary Matthew Max Michael Miguel Monika Nicolas Nina Oliver Olivia Pablo Patricia Paul Pedro Peter Petra Philippe Pierre Rachel
+Ralf Richard Robert Rosa Sabine Sandra Sarah Sebastian Simon Sofia Sophie Stefan Stephen Susan Susanne Thomas Tim Uwe Victor William""".split()
+#: How many surnames end.
+SURNAME_ENDS = r"(?:son|sen|mann|berg|stein|bauer|meyer|meier|smith|ford|field|ley|ton|ner|ver|ez|eau|ault|ard|ski|ova?)$"
+#: Words for streets; German ones end a word.
+STREETS = r"(?i)\b(?:street|road|avenue|lane|drive|court|square|boulevard|terrace|rue|calle|avenida|plaza)\b|(?:stra(?:ß|ss)e|weg|gasse|platz|allee) "
+#: Articles and prepositions, which start sentences but are no part of a name.
+SMALL_WORDS = r"\b(?:The|This|That|And|Of|In|At|By|To|As|An|For|Der|Die|Das|Und|Les|Des|Une|Que|Los|Las|Una|Con)\b"
+#: Words near personal data, and before other things, in English, German, French and Spanish.
+PERSONAL_WORDS = {
+    "number": r"(?i)\b(?:call|phone|tel|telephone|mobile|fax|mail|email|contact|card|visa|ssn|born|telefon|handy|anruf|kontakt|appel|courriel|llame|correo|tarjeta)\b",
+    "name": r"(?i)\b(?:name|named|mr|mrs|ms|dr|dear|regards|signed|contact|born|herr|frau|monsieur|madame|señor|señora|llamo|heiße|appelle)\b",
+    "street": r"(?i)\b(?:address|lives?|lived|moved|home|deliver|adresse|wohnt|wohnhaft|habite|domicile|dirección|vive|domicilio)\b",
+}
+OTHER_WORDS = r"(?i)(?:version|isbn|issn|page|chapter|section|figure|table|ratio|score|build|token|hash|licen[sc]e|company|university|kapitel|seite|[=#])"
 CONTEXT = 40
 
 VOTES = ["form", "gazetteer", "context"]
@@ -75,6 +101,8 @@ def valid(kind: str, hit: Column) -> Column:
         return F.length(_digits(hit)).between(9, 15)
     if kind == "number":
         return F.length(_digits(hit)).between(7, 15)
+    if kind == "name":  # not one word over and over
+        return F.size(F.array_distinct(F.split(hit, " "))) == F.size(F.split(hit, " "))
     return F.lit(True)
 
 
@@ -84,17 +112,27 @@ def votes(kind: str, hit: Column, before: Column, after: Column) -> dict[str, Co
         return F.when(yes, 1).otherwise(-1)
 
     digits = _digits(hit)
+    form = {
+        # Area codes in parentheses or after a zero; dates and fractions; other groups may be anything.
+        "number": F.when(hit.rlike(r"^(?:\(|0[1-9])"), 1).when(hit.rlike(r"/|^[0-9]{4}[.-][0-9]{2}[.-][0-9]{2}"), -1).otherwise(0),
+        "address": vote(hit.rlike(r"[.)\]] ?[A-Za-z]{2,6}$")),
+        "street": F.when(hit.rlike(SMALL_WORDS) | hit.rlike(r"\b(?:19|20)[0-9]{2}\b|[0-9]{5}"), -1).when(hit.rlike("^[0-9]"), 1).otherwise(0),
+        "name": F.when(hit.rlike(SMALL_WORDS), -1).when(hit.rlike(SURNAME_ENDS), 1).otherwise(0),
+    }.get(kind, vote(valid(kind, hit)))
     gazetteer = {
         "email": vote(F.lower(F.substring_index(hit, ".", -1)).isin(TOP_DOMAINS)),
         "address": vote(F.lower(F.regexp_extract(hit, "([A-Za-z]+)$", 1)).isin(TOP_DOMAINS)),
         "ip": vote(~hit.rlike(r"^(?:0+|10|127|192\.168|255)\.")),
         "card": vote(digits.rlike("^(?:3[47]|4|5[1-5]|6)")),
         "phone": vote(F.regexp_extract(hit, r"^\+([0-9]{1,3})", 1).rlike(f"^(?:{'|'.join(CALLING_CODES)})")),
-        "number": F.lit(0),
+        # Numbering plans: a trunk zero tells a phone number; ten digits may be one with a North American area code.
+        "number": F.when(digits.rlike("^0[1-9][0-9]{7,10}$"), 1).when(digits.rlike("^[2-9][0-8][0-9]{8}$"), 0).otherwise(-1),
+        "street": vote(hit.rlike(STREETS)),
+        "name": vote(F.substring_index(hit, " ", 1).isin(GIVEN_NAMES)),
     }[kind]
     near = F.concat_ws(" ", before, after)
-    return {"form": vote(valid(kind, hit)), "gazetteer": gazetteer,
-            "context": F.when(near.rlike(PERSONAL_WORDS), 1).when(before.rlike(OTHER_WORDS), -1).otherwise(0)}
+    return {"form": form, "gazetteer": gazetteer, "context": F.when(
+        near.rlike(PERSONAL_WORDS.get(kind, PERSONAL_WORDS["number"])), 1).when(before.rlike(OTHER_WORDS), -1).otherwise(0)}
 
 
 def features(kind: str, hit: Column, before: Column, after: Column) -> dict[str, Column]:
@@ -114,9 +152,27 @@ def _matches(text: Column, kind: str, body: Callable[[Column, Column], Column])
 
 
 def _may_hold(text: Column, kind: str) -> Column:
-    if kind == "address":
-        return F.contains(F.lower(text), F.lit("at)")) | F.contains(F.lower(text), F.lit("at]"))
-    return F.contains(text, F.lit(HINTS[kind])) if kind in HINTS else text.rlike("[0-9]")
+    hint = HINTS.get(kind, "[0-9]")
+    return F.contains(text, F.lit(hint)) if len(hint) == 1 else text.rlike(hint)
+
+
+def _marked(text: Column, kind: str, personal: Callable[[Column, Column, Column], Column]) -> Column:
+    """The text with the personal ones among a pattern's matches replaced by marks of
+    the same length; ``personal`` gets the gaps, the matches and a match's place."""
+    def joined(gaps: Column, hits: Column) -> Column:
+        return F.array_join(F.transform(gaps, lambda g, i: F.when(i >= F.size(hits), g).otherwise(F.concat(g, F.when(
+            personal(gaps, hits, i), F.rpad(F.lit(MARKS[kind]), F.length(hits[i]), F.lit(FILL))).otherwise(hits[i])))), "")
+    return F.when(_may_hold(text, kind), _matches(text, kind, joined)).otherwise(text)
+
+
+def without_rules(docs: DataFrame, name: str) -> DataFrame:
+    """Mark what the rules find in the text column ``name``."""
+    marks = "".join(MARKS.values()) + FILL
+    text = F.col(name)
+    docs = docs.withColumn(name, F.when(text.rlike(f"[{marks}]"), F.translate(text, marks, "\uFFFD" * len(marks))).otherwise(text))
+    for kind in ORDER[:len(BASE)]:
+        docs = docs.withColumn(name, _marked(text, kind, lambda gaps, hits, i, kind=kind: valid(kind, hits[i])))
+    return docs
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -127,10 +183,11 @@ def candidates(docs: DataFrame) -> DataFrame:
             return F.transform(hits, lambda h, i: F.struct(
                 F.lit(list(PATTERNS).index(kind)).alias("kind"), i.alias("nth"), F.length(gaps[i]).alias("gap"),
                 h.alias("hit"), F.right(gaps[i], F.lit(CONTEXT)).alias("before"), F.left(gaps[i + 1], F.lit(CONTEXT)).alias("after")))
-        return F.when(_may_hold(F.col("text"), kind), _matches(F.col("text"), kind, rows))
+        text = F.col("text" if kind in BASE else "rest")
+        return F.when(_may_hold(text, kind), _matches(text, kind, rows))
 
     empty = "array<struct<kind int, nth int, gap int, hit string, before string, after string>>"
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
+    rows = without_rules(docs.select("doc_id", "text", F.col("text").alias("rest"), F.monotonically_increasing_id().alias("row_id")), "rest")
     flat = rows.select("doc_id", "row_id", F.explode_outer(F.concat(*[
         F.coalesce(listed(kind), F.array().cast(empty)) for kind in PATTERNS])).alias("c")).select("doc_id", "row_id", "c.*")
 
@@ -152,23 +209,26 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 def estimated_labels(kinds: np.ndarray, votes_cast: np.ndarray, n: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability that the candidates of each vote pattern are personal, by
-    expectation-maximisation over the labelers' reliabilities."""
-    p = 1 / (1 + np.exp(-1.5 * votes_cast.sum(axis=1)))
+    expectation-maximisation over the labelers' reliabilities and the kinds'
+    shares.  A labeler may abstain, and is taken to be right more often than not."""
+    p = 1 / (1 + np.exp(0.5 - 1.5 * votes_cast.sum(axis=1)))
     for _ in range(rounds):
         log_odds = np.zeros(len(p))
         for kind in set(kinds):
             own = kinds == kind
             share = (n[own] @ p[own] + 1) / (n[own].sum() + 2)
             log_odds[own] = np.log(share / (1 - share))
-        for votes_of in votes_cast.T:
-            for value in (-1, 0, 1):
-                cast = votes_of == value
-                log_odds[cast] += np.log((n[cast] @ p[cast] + 1) / (n @ p + 3)) - np.log(
-                    (n[cast] @ (1 - p[cast]) + 1) / (n @ (1 - p) + 3))
+        right = np.clip(reliabilities(votes_cast, p, n), 0.55, 0.99)
+        log_odds += votes_cast @ np.log(right / (1 - right))
         p = 1 / (1 + np.exp(-np.clip(log_odds, -20, 20)))
     return p
 
 
+def reliabilities(votes_cast: np.ndarray, label: np.ndarray, n: np.ndarray) -> list[float]:
+    """The share of each labeler's votes that agree with the estimated labels."""
+    return [float((n * np.where(v > 0, label, 1 - label))[v != 0].sum() / max(n[v != 0].sum(), 1)) for v in votes_cast.T]
+
+
 @dataclass
 class SpanClassifier:
     """Weights of a candidate's (feature, value) pairs, and a bias."""
@@ -187,7 +247,7 @@ class SpanClassifier:
 def learn(found: DataFrame) -> SpanClassifier:
     """Estimate labels from the votes and fit the final classifier on them."""
     names = ["kind", *FEATURES]
-    rows = found.where("kind is not null").groupBy(*names).agg(F.count("*").alias("n")).orderBy(*names).collect()
+    rows = found.where("valid").groupBy(*names).agg(F.count("*").alias("n")).orderBy(*names).collect()
     if not rows:
         return SpanClassifier()
     x, n = np.array([[r[c] for c in names] for r in rows]), np.array([r["n"] for r in rows], float)
@@ -214,20 +274,19 @@ def masked(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     net = learn(candidates(texts))
 
-    def clean(text: Column, kind: str) -> Column:
+    def accepted(kind: str) -> Callable[[Column, Column, Column], Column]:
         def personal(gaps: Column, hits: Column, i: Column) -> Column:
-            if kind in BASE:
-                return valid(kind, hits[i])
             own = features(kind, hits[i], F.right(gaps[i], F.lit(CONTEXT)), F.left(gaps[i + 1], F.lit(CONTEXT)))
             return valid(kind, hits[i]) & net.accepts(own.__getitem__)
-
-        def joined(gaps: Column, hits: Column) -> Column:
-            return F.array_join(F.transform(gaps, lambda g, i: F.when(i >= F.size(hits), g).otherwise(
-                F.concat(g, F.when(personal(gaps, hits, i), F.lit(f"[{kind.upper()}]")).otherwise(hits[i])))), "")
-        return F.when(_may_hold(text, kind), _matches(text, kind, joined)).otherwise(text)
-
-    for kind in ("email", "ip", "phone", "card", "number", "address"):  # a phone number may hold a card's digits
-        docs = docs.withColumn("text", clean(F.col("text"), kind))
+        return personal
+
+    docs = without_rules(docs, "text")
+    for kind in ORDER[len(BASE):]:
+        docs = docs.withColumn("text", _marked(F.col("text"), kind, accepted(kind)))
+    text = F.col("text")
+    for kind, mark in MARKS.items():
+        text = F.regexp_replace(text, f"{mark}{FILL}*", f"[{kind.upper()}]")
+    docs = docs.withColumn("text", text)
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 

@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 
-from fieldspark.llm.pii import PATTERNS, estimated_labels, masked, spans
+from fieldspark.llm.pii import FEATURES, PATTERNS, VOTES, candidates, estimated_labels, masked, reliabilities, spans
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -59,3 +59,34 @@ def test_reliable_labelers_win():
     p = estimated_labels(np.zeros(len(patterns)), patterns, n.astype(float))
     assert ((p[where.ravel()] > 0.5) == truth).mean() > 0.94
     assert list(PATTERNS)[:4] == list(PLAIN)
+
+
+def judgement_rows() -> list[tuple[int, str]]:
+    """Sentences made up for the test: the same shapes of numbers, names and places, personal or not."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(60):
+        number = f"{rng.randrange(200, 899)} {rng.randrange(100, 199)} {rng.randrange(1000, 9999)}"
+        rows += [(1000 + i, f"please call me on {number} in the evening"), (2000 + i, f"the ratio table = {number} in the appendix"),
+                 (3000 + i, f"a letter from {rng.choice(['Maria', 'Peter', 'Julia', 'Thomas'])} {rng.choice(['Lindner', 'Carver', 'Moreau'])} arrived, name and all"),
+                 (4000 + i, f"under the {rng.choice(['General Public', 'Open Data', 'Common Use'])} License you may copy it"),
+                 (5000 + i, f"her address is {rng.randrange(1, 99)} {rng.choice(['Baker', 'Mill', 'Station'])} {rng.choice(['Street', 'Road'])} now"),
+                 (6000 + i, f"see chapter {rng.randrange(1, 99)} {rng.choice(['Results Overview', 'Further Reading'])} for more"),
+                 (7000 + i, f"write to user{i}@mail{i}.com or +49 30 {rng.randrange(1000000, 9999999)} today")]
+    return rows
+
+
+def test_votes_decide_about_equal_looking_candidates(spark):
+    docs = spark.createDataFrame(judgement_rows(), "doc_id long, text string")
+    kinds = list(PATTERNS)
+    added = {r.doc_id: {kinds[s.kind] for s in r.spans if s.kind >= len(PLAIN)} for r in spans(docs).collect()}
+    want = {1: {"number"}, 2: set(), 3: {"name"}, 4: set(), 5: {"street"}, 6: set(), 7: set()}
+    wrong = [(d, found) for d, found in added.items() if (found - {"name"} if d // 1000 == 5 else found) != want[d // 1000]]
+    assert not wrong
+    clean = {r.doc_id: r.text for r in masked(docs).collect()}
+    assert clean[1000] == "please call me on [NUMBER] in the evening" and "[NAME] arrived" in clean[3000] and "is [STREET] now" in clean[5000]
+    assert all(clean[d] == text for d, text in judgement_rows() if d // 1000 in (2, 4, 6))
+    found = candidates(docs).where("kind is not null").groupBy("kind", *FEATURES).count().toPandas()
+    cast, n = found[VOTES].to_numpy(), found["count"].to_numpy(float)
+    share = reliabilities(cast, estimated_labels(found["kind"].to_numpy(), cast, n), n)
+    assert min(share) > 0.5 and max(share) - min(share) > 0.05
