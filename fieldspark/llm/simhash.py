@@ -11,7 +11,9 @@ distance, so close fingerprints have close vectors.  The 32 coordinates are
 cut into ``max_bits + 3`` bands: a distance of ``max_bits`` touches at most
 that many bands, so at least three bands are equal, and fingerprints meet in
 the grid cells named by each choice of three bands.  Within a cell the
-Manhattan bound, then the exact distance decides.  No link is lost.
+Manhattan bound, then the exact distance decides.  No link is lost.  All joins
+sort and merge: ids and fingerprints pack so well in files that a table small
+enough for Spark to broadcast can still fill the driver's memory.
 
 Defined results: null and white-space-only texts have fingerprint zero and
 are linked like any other; texts of fewer words than a shingle are one
@@ -94,7 +96,11 @@ def grid_masks(max_bits: int) -> list[int]:
 
 
 def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(a, b) for all distinct fingerprints a < b within ``max_bits`` bits."""
+    """(a, b) for all distinct fingerprints a < b within ``max_bits`` bits.
+
+    Spark's size estimate leaves out that each fingerprint has many cells, so
+    the join is told to sort and merge instead of broadcasting them all.
+    """
     cells = distinct.select("fp", segment_counts(F.col("fp")).alias("counts")).select(
         "fp", "counts", F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in grid_masks(max_bits)]))
         .alias("choice", "cell"))
@@ -103,7 +109,7 @@ def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             F.col("a.fp") < F.col("b.fp"),
             F.bit_count(F.col("a.counts").bitwiseXOR(F.col("b.counts"))) <= max_bits,
             F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits]
-    return a.join(b, reduce(lambda x, y: x & y, near)).select(
+    return a.join(b.hint("merge"), reduce(lambda x, y: x & y, near)).select(
         F.col("a.fp").alias("a"), F.col("b.fp").alias("b")).distinct()
 
 
@@ -115,11 +121,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     roots = components(close_pairs(distinct, max_bits), "a", "b")
     # A root is the least fingerprint of its component and has no row of its own.
     linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-    linked = linked.join(distinct, linked["node"] == distinct["fp"]).select("fp", "root", "first_id")
+    linked = linked.join(distinct.hint("merge"), linked["node"] == distinct["fp"]).select("fp", "root", "first_id")
     names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = distinct.join(linked.join(names, "root").select("fp", "component_id"), "fp", "left").select(
+    groups = distinct.join(linked.join(names.hint("merge"), "root").select("fp", "component_id").hint("merge"), "fp", "left").select(
         "fp", F.coalesce("component_id", "first_id").alias("component_id"))
-    return marked.join(groups, "fp").select("doc_id", "fp", "component_id")
+    return marked.join(groups.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

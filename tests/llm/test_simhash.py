@@ -84,3 +84,13 @@ def test_one_of_each_group_stays(spark):
     ids = sorted(r.doc_id for r in kept.where("doc_id is not null").collect())
     assert ids == sorted(set(expected_groups(rows).values()))
     assert keep_one_of_each(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_links_are_not_broadcast(spark):
+    """The driver's memory must not hold the grid cells or links, however small Spark thinks they are."""
+    few = spark.range(50).withColumnRenamed("id", "fp")
+    assert few.join(few.alias("b"), "fp")._jdf.queryExecution().toString().count("BroadcastHashJoin")
+    docs = few.selectExpr("fp as doc_id", "concat('some made up words ', fp) as text")
+    for frame in (close_pairs(few), near_duplicates(docs)):
+        plan = frame._jdf.queryExecution().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
