@@ -75,6 +75,15 @@ def test_duplicate_rows_null_and_nan_equal(spark):
     assert got == [(4, 3), (5, 3)]
 
 
+def test_search_for_copies_moves_ids_and_digests_only(spark):
+    rows = [(1, 0.0, "a", None), (2, -0.0, "a", None), (3, 0.0, "a", ""), (4, float("nan"), None, "a"),
+            (5, float("nan"), None, "a"), (6, float("nan"), "a", None), (7, None, "NaN", "a"), (8, None, 'NaN","3":"a', None)]
+    found = duplicate_rows(spark.createDataFrame(rows, "row_id long, amount double, wide string, other string"), "row_id")
+    assert sorted(map(tuple, found.collect())) == [(2, 1), (5, 4)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "wide" in line and ("Aggregate" in line or "Join" in line)]
+
+
 def test_split_is_deterministic_and_complete(spark):
     df = spark.range(10_000).withColumnRenamed("id", "row_id")
     a = train_test_split(df).groupBy("split").count().collect()
