@@ -134,10 +134,10 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: in
     groups = stored(near_duplicates(docs, shingle, max_bits), "groups")
     named = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
     repeated = named.where("copies > 1").select("doc_id")
-    single = docs.join(named.where("copies = 1").select("doc_id"), "doc_id", "left_semi")
+    single = docs.join(named.where("copies = 1").select("doc_id").hint("merge"), "doc_id", "left_semi")
     kept = single.unionByName(docs.where("doc_id is null"))
     if not repeated.isEmpty():
-        kept = kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        kept = kept.unionByName(docs.join(repeated.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     return kept.select(docs.columns)
 
 

@@ -91,6 +91,6 @@ def test_links_are_not_broadcast(spark):
     few = spark.range(50).withColumnRenamed("id", "fp")
     assert few.join(few.alias("b"), "fp")._jdf.queryExecution().toString().count("BroadcastHashJoin")
     docs = few.selectExpr("fp as doc_id", "concat('some made up words ', fp) as text")
-    for frame in (close_pairs(few), near_duplicates(docs)):
+    for frame in (close_pairs(few), near_duplicates(docs), keep_one_of_each(docs.unionByName(docs))):
         plan = frame._jdf.queryExecution().toString()
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
