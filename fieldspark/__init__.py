@@ -7,7 +7,7 @@ Two families of jobs are built from the same reusable DataFrame operators:
   declarative data-quality checks;
 * a payment fraud study that profiles raw payment records, labels
   duplicated transaction ids, bins and encodes features, and trains and
-  evaluates a boosted-tree classifier with MLlib.
+  evaluates a boosted-tree classifier.
 
 Operators live in :mod:`fieldspark.operators` and
 :mod:`fieldspark.functions`, readers and writers in
