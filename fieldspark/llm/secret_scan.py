@@ -10,9 +10,10 @@ the rules label: assigned values, access keys and hexadecimal strings of mixed
 letters and digits are secrets; plain numbers and ordinary words are not.
 Rules know few alphabets, so each secret is also shown re-spelled in another
 one, and against it stand harmless names made of the corpus's words and
-numbers, such as file names.  Training takes a bounded sample of about
-``MAX_EXAMPLES`` distinct findings, chosen by a hash; every candidate of every
-whole text is judged.
+numbers, such as file names.  Training takes all distinct findings: each task
+trains on its own, and Spark averages the tasks' weights after each round.
+A fifth of the findings is held out; from all of these come the calibration and
+the threshold.  Every candidate of every whole text is judged.
 
 Spans are in characters, end exclusive; an assignment's span is the whole
 match.  Defined results: null and empty texts have no spans; repeated rows are
@@ -32,11 +33,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldspark.llm.char_cnn import BODY, LEFT, RIGHT, CharCNN, train, windows
+from fieldspark.llm.char_cnn import BODY, LEFT, RIGHT, CharCNN, Trainer, calibrate, flat, fresh, from_flat, windows
 from fieldspark.llm.storage import stored, table
 
 RECALL = 0.98
-MAX_EXAMPLES = 6000
+#: Rounds of training, and the steps that each takes at least on a batch of findings.
+ROUNDS, STEPS = 4, 200
+#: With fewer findings than this, every round goes over all of them; else each over its own part.
+FEW = 20_000
 KINDS = ["assign", "access", "hex", "other"]
 
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -117,25 +121,13 @@ def harmless_name(words: list[str], rng: random.Random) -> str:
     return mark.join(parts)
 
 
-def learn(found: DataFrame) -> CharCNN | None:
-    """Train the network on a bounded sample of distinct labelled findings, both
-    labels in equal shares as far as there are enough."""
-    one = found.select(F.explode("found").alias("f")).where("f.label >= 0").groupBy(
-        F.col("f.label").alias("label"), F.substring("f.body", 1, BODY).alias("body")).agg(
-        F.min(F.struct("f.before", "f.after")).alias("near"))
-    counts = {r["label"]: r["n"] for r in one.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if len(counts) < 2:
-        return None
-    order = F.xxhash64("body")
-    share = F.when(F.col("label") == 1, MAX_EXAMPLES / 2 / counts[1]).otherwise(MAX_EXAMPLES / 2 / counts[0])
-    rows = one.where(F.pmod(order, F.lit(1_000_003)) / 1_000_003.0 < share).select(
-        "label", "body", "near.*").orderBy(order, "body", "label").collect()
-    rng = random.Random(0)
+def examples(batch: pa.RecordBatch, aside: bool, rng: random.Random) -> tuple[np.ndarray, np.ndarray]:
+    """Snippets and labels of a batch of findings, each with a made one beside it."""
+    rows = batch.to_pylist()
     plain = [r for r in rows if r["label"] == 0]
     words = [r["body"] for r in plain if r["body"].isalpha()]
-    x, y, held = [], [], []
-    for i, r in enumerate(rows):
-        aside = i % 5 == 4
+    x, y = [], []
+    for r in rows:
         bodies = [r["body"]]
         if r["label"] == 1:
             bodies.append(respelled(rng))
@@ -146,8 +138,67 @@ def learn(found: DataFrame) -> CharCNN | None:
             near = rng.choice(plain) if plain and (aside or body is not r["body"]) else r
             x.append(windows(near["before"], body, near["after"])[:1])
             y.append(float(r["label"]))
-            held.append(aside)
-    return train(np.concatenate(x), np.array(y), np.array(held), RECALL) if rows else None
+    return np.concatenate(x), np.array(y)
+
+
+def trained_once(rows: DataFrame, net: CharCNN, share: float, seed: int) -> tuple[CharCNN, int]:
+    """Each task goes on training on its own findings, and the tasks' weights are
+    averaged by their findings; also how many these were.  ``share``: of secrets."""
+    shared = rows.sparkSession.sparkContext.broadcast(flat(net))  # fixed size, see char_cnn
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, rng, seen = Trainer(from_flat(shared.value.copy()), seed), random.Random(seed), 0
+        for batch in batches:
+            if batch.num_rows:
+                x, y = examples(batch, False, rng)
+                own.fit(x, y, np.where(y == 1, 0.5 / share, 0.5 / (1 - share)), STEPS)
+                seen += batch.num_rows
+        if seen:
+            weights = flat(own.net)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(weights * seen),
+                                              pa.array(np.full(len(weights), seen, np.int64))], ["place", "value", "n"])
+
+    mean = rows.mapInArrow(run, "place int, value double, n long").groupBy("place").agg(
+        (F.sum("value") / F.sum("n")).alias("value"), F.sum("n").alias("n")).orderBy("place").toArrow()
+    return from_flat(mean["value"].to_numpy().copy()), mean["n"][0].as_py()
+
+
+def held_out_logits(rows: DataFrame, net: CharCNN) -> pa.Table:
+    """(label, step, n): how many held-out snippets have a logit in each step of 1/64."""
+    shared = rows.sparkSession.sparkContext.broadcast(net)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = random.Random(0)
+        for batch in batches:
+            if batch.num_rows:
+                x, y = examples(batch, True, rng)
+                step = np.floor(64 * np.clip(shared.value.logits(x), -40, 40)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(y), pa.array(step)], ["label", "step"])
+
+    return rows.mapInArrow(run, "label double, step int").groupBy("label", "step").agg(F.count("*").alias("n")).orderBy("step", "label").toArrow()
+
+
+def learn(found: DataFrame) -> CharCNN | None:
+    """Train the network on all distinct labelled findings but a fifth, which
+    calibrates it and sets its threshold."""
+    order = F.xxhash64("body")
+    one = stored(found.select(F.explode("found").alias("f")).where("f.label >= 0").groupBy(
+        F.col("f.label").alias("label"), F.substring("f.body", 1, BODY).alias("body")).agg(
+        F.min(F.struct("f.before", "f.after")).alias("near")).select(
+        "label", "body", "near.*", (F.pmod(order, F.lit(5)) == 4).alias("aside"),
+        F.pmod(F.shiftright(order, 20), F.lit(ROUNDS)).alias("part")).sortWithinPartitions(order, "label"), "examples")
+    counts = {(r["label"], r["aside"]): r["n"] for r in one.groupBy("label", "aside").agg(F.count("*").alias("n")).collect()}
+    if len(counts) < 4:
+        return None
+    net, seen, fitted = fresh(), 0, counts[0, False] + counts[1, False]
+    for k in range(ROUNDS):
+        part = F.lit(True) if fitted < FEW else F.col("part") == k
+        net, n = trained_once(one.where(~F.col("aside") & part), net, counts[1, False] / fitted, k)
+        seen = n if fitted < FEW else seen + n
+    held = held_out_logits(one.where("aside"), net)
+    calibrate(net, held["step"].to_numpy() / 64, held["label"].to_numpy(), held["n"].to_numpy().astype(float), RECALL)
+    net.learned_from = seen + counts[0, True] + counts[1, True]
+    return net
 
 
 def scanned(found: DataFrame, net: CharCNN | None) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 import random
 import re
 
+from fieldspark.llm import secret_scan
 from fieldspark.llm.secret_scan import candidates, findings, learn, scan
 
 PLAIN = {"assign": re.compile(r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
@@ -78,3 +79,14 @@ def test_network_trained_on_hexadecimal_findings_knows_other_keys(spark):
     added = {r.doc_id for r in got if any(s.kind == "other" for s in r.spans)}
     assert len([d for d in added if 1000 <= d < 2000]) >= 0.9 * len(unnamed)
     assert len([d for d in added if d >= 2000]) <= 1
+
+
+def test_network_learns_from_every_distinct_finding(spark, monkeypatch):
+    rng = random.Random(5)
+    docs = [(i, f"{made_up(rng, 'aeilnorst', 14)} token = {made_up(rng, '0123456789abcdef', 40)}") for i in range(5000)]
+    found = findings(spark.createDataFrame([*docs, *docs[:100]], "doc_id long, text string"))
+    distinct = {(f.label, f.body) for r in found.collect() for f in r.found if f.label >= 0}
+    assert len(distinct) > 9900
+    assert learn(found).learned_from == len(distinct)
+    monkeypatch.setattr(secret_scan, "FEW", 0)  # each round takes its own part
+    assert learn(found).learned_from == len(distinct)
