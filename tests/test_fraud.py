@@ -146,6 +146,15 @@ def test_late_occurrences_stay_distinct_in_features(spark):
     assert {r.row_id: r.dup_occurrence for r in table.collect()} == {**{i: i + 1 for i in range(7)}, 7: 0}
 
 
+def test_feature_table_of_one_full_partition_uses_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    payments = spark.range(0, 100 * cores, 1, 1).select(*[
+        (F.col("id") if f.name in ("row_id", "transaction_id") else F.lit(None)).cast(f.dataType).alias(f.name) for f in TXN_SCHEMA])
+    table = fraud.feature_table(payments)
+    sizes = [r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 * cores and len(sizes) == cores and max(sizes) <= 200
+
+
 def test_lenient_times_do_not_depend_on_the_session_zone(spark):
     """02:30 on this day does not exist in New York, but is a fine zoneless time."""
     df = spark.createDataFrame([("2023-03-12 02:30:00",), ("2023-13-12 02:30:00",), ("x",), (None,)], "t string")
