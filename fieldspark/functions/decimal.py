@@ -1,11 +1,12 @@
 """Exact decimal means.
 
-Spark's ``avg`` on decimals divides once at a fixed scale, and a later
-cast rounds again, so a value can be rounded twice.  Here a mean is
-computed from the exact decimal sum and the row count with integer
-arithmetic, rounding half away from zero exactly once: for a sum of ``N``
-units over ``D`` units of count the rounded quotient is
-``sign(N) * ((2|N| + D) div 2D)``.
+Spark's ``avg`` on decimals keeps only four more places than its input, and a
+later cast rounds again, so a value can be rounded twice.  Here the exact
+decimal sum is divided by the row count to 20 places before it is cast.  A
+mean of up to 10 billion rows that is no tie differs from one before the 20th
+place, so the first rounding never makes a tie and the result is that of a
+single rounding half away from zero.  (Integer division of decimals gives the
+same, but takes many times as long.)
 
 Means are computed in two steps so the same partial results serve batch
 jobs and incremental (streaming) ones: aggregate ``sum`` and ``count``
@@ -26,12 +27,6 @@ def rounded_quotient(total: str, count: str, in_scale: int, out_scale: int,
     ``sum`` of decimals) and ``count`` a row-count column.  The result is a
     ``decimal(precision, out_scale)``; a zero count gives NULL.
     """
-    shift = max(in_scale, out_scale)
-    numer = f"CAST(`{total}` * {10 ** shift} AS DECIMAL(38,0))"
-    denom = f"(CAST(`{count}` AS DECIMAL(20,0)) * {10 ** (shift - out_scale)})"
-    units = f"((abs({numer}) * 2 + {denom}) div ({denom} * 2))"
-    signed = f"(CASE WHEN {numer} < 0 THEN -{units} ELSE {units} END)"
-    value = (f"CAST(CAST({signed} AS DECIMAL(38,0)) * "
-             f"{'1' if out_scale == 0 else '0.' + '0' * (out_scale - 1) + '1'}BD "
-             f"AS DECIMAL({precision},{out_scale}))")
+    # 18 digits before the point leave 20 of Spark's 38 for the places of the quotient.
+    value = f"CAST(CAST(`{total}` AS DECIMAL({18 + in_scale},{in_scale})) / `{count}` AS DECIMAL({precision},{out_scale}))"
     return F.expr(f"CASE WHEN `{count}` > 0 THEN {value} END")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -45,6 +45,18 @@ def test_rounded_quotient_matches_decimal(spark, values):
     assert got.m1 == exact.quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
 
 
+def test_rounded_quotient_near_ties(spark):
+    """Means a millionth of the sum above, at and below a tie, for small and large groups."""
+    rows = [((Decimal(odd * n).scaleb(-2) / 2).quantize(Decimal("0.000001")) + Decimal(off).scaleb(-6), n)
+            for odd in (-1999, -1, 1, 301) for n in (1, 3, 7, 1000003, 9999999967) for off in (-1, 0, 1)]
+    df = spark.createDataFrame([*rows, (None, 2), (Decimal(0), 0)], "s decimal(32,6), n long")
+    got = {(r.s, r.n): r.m for r in df.select("s", "n", rounded_quotient("s", "n", 6, 2, 10).alias("m")).collect()}
+    with localcontext() as exact:
+        exact.prec = 60
+        want = {(s, n): (s / n).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for s, n in rows}
+    assert got == {**want, (None, 2): None, (Decimal(0), 0): None}
+
+
 def test_minute_text_parsing_and_calendar(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:

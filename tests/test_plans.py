@@ -29,3 +29,9 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_minute_aggregate_has_one_shuffle(spark, sf001):
     plan = physical(farm_jobs.stg_sensor(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [farm_jobs.stg_sensor, farm_jobs.stg_soil, farm_jobs.stg_weather])
+def test_means_use_no_integer_division_of_decimals(spark, sf001, job):
+    """It strips trailing zeros one by one and would take longer than the rest of the job."""
+    assert " div " not in physical(job(spark, sf001))
