Near duplicates: shuffle two numbers per grid cell instead of four

Symptom: The shuffle of op9_simhash_near_dedup grew faster than its input, as the input to the power 1.17.
Evidence: 213 of 229 MB written were the grid cells, 35 rows for each fingerprint. Each row repeated the fingerprint's counts and had two keys. With more partitions, fewer rows of one fingerprint lie side by side, so the repeats compress less well.
Fix: A cell now also marks which bands it stands for, so one number is the whole join key. The counts are worked out again for the fingerprints that meet. Links and groups stay the same.
Effect: at 0.6 GB of input CPU 381 -> 365 s, shuffle 0.36 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 1904 -> 1385 s, shuffle 3.63 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 6.25 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 142 -> 303 MB; with hot keys, at 0.6 GB of input CPU 369 -> 263 s, shuffle 0.33 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -95,19 +95,29 @@ def grid_masks(max_bits: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def grid_cells(counts: Column, max_bits: int) -> Column:
+    """The cells of a count vector, one for each choice of bands.
+
+    Segments outside the choice hold 10, which is no count, so that cells of
+    different choices are never equal and a cell needs no second key.
+    """
+    unused = -0x5555555555555556  # 10 in every segment
+    return F.array(*[counts.bitwiseAND(F.lit(m)).bitwiseOR(F.lit(~m & unused)) for m in grid_masks(max_bits)])
+
+
 def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(a, b) for all distinct fingerprints a < b within ``max_bits`` bits.
 
+    Each fingerprint is shuffled and sorted once per cell, so these rows hold
+    nothing else; the counts of those that meet are worked out again.
     Spark's size estimate leaves out that each fingerprint has many cells, so
     the join is told to sort and merge instead of broadcasting them all.
     """
     cells = distinct.select("fp", segment_counts(F.col("fp")).alias("counts")).select(
-        "fp", "counts", F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in grid_masks(max_bits)]))
-        .alias("choice", "cell"))
+        "fp", F.explode(grid_cells(F.col("counts"), max_bits)).alias("cell"))
     a, b = cells.alias("a"), cells.alias("b")
-    near = [F.col("a.choice") == F.col("b.choice"), F.col("a.cell") == F.col("b.cell"),
-            F.col("a.fp") < F.col("b.fp"),
-            F.bit_count(F.col("a.counts").bitwiseXOR(F.col("b.counts"))) <= max_bits,
+    near = [F.col("a.cell") == F.col("b.cell"), F.col("a.fp") < F.col("b.fp"),
+            F.bit_count(segment_counts(F.col("a.fp")).bitwiseXOR(segment_counts(F.col("b.fp")))) <= max_bits,
             F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits]
     return a.join(b.hint("merge"), reduce(lambda x, y: x & y, near)).select(
         F.col("a.fp").alias("a"), F.col("b.fp").alias("b")).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import xxhash
 
@@ -70,6 +71,13 @@ def test_close_pairs_lose_none(spark):
                    if a < b and ((a & mask) ^ (b & mask)).bit_count() <= 4}
 
 
+def test_cells_are_joined_by_one_number(spark):
+    """Every fingerprint has many cells, so their rows are kept short and sort by a single key."""
+    plan = close_pairs(spark.range(9).withColumnRenamed("id", "fp"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[cell#\d+L?\], \[cell#\d+L?\]", plan)
+    assert re.search(r"Generate explode\(.*\), \[fp#\d+L?\], false, \[cell#\d+L?\]", plan)
+
+
 def test_components_of_chain_and_empty(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80)], "a long, b long")
     got = {r.node: r.root for r in components(chain, "a", "b").collect()}
