@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fieldspark.plans import farm_jobs, fraud_jobs
+from fieldspark.plans import farm, farm_jobs, fraud_jobs
 
 
 def physical(df) -> str:
@@ -35,3 +35,9 @@ def test_minute_aggregate_has_one_shuffle(spark, sf001):
 def test_means_use_no_integer_division_of_decimals(spark, sf001, job):
     """It strips trailing zeros one by one and would take longer than the rest of the job."""
     assert " div " not in physical(job(spark, sf001))
+
+
+def test_field_conditions_use_no_integer_division_of_decimals(spark, sf001):
+    """The fact averages twice, per sensor and per minute."""
+    fact = farm.fact_sensor(*[stage(spark, sf001) for stage in (farm_jobs.stg_sensor, farm_jobs.stg_weather, farm_jobs.stg_soil)])
+    assert " div " not in physical(fact)
